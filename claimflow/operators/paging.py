@@ -60,13 +60,11 @@ def xml_page_flags(decoded: DataFrame) -> DataFrame:
     )
 
 
-def paged(routed: DataFrame, page_size: int = PAGE_SIZE, keep_raw: bool = False) -> DataFrame:
-    """Every routed response with its page-stop flags.
+def page_flags(routed: DataFrame, page_size: int = PAGE_SIZE, keep_raw: bool = False) -> DataFrame:
+    """Per-response page facts that need no other page of the fetch.
 
-    Adds ``n_claims``, ``failed``, ``empty``, ``terminal``, ``first_terminal``
-    (the fetch's first terminal page), ``kept`` (requested by the paging
-    loop and worth landing or counting) and ``fetch_started`` (the fetch's
-    earliest fetch time).
+    ``n_claims``, ``failed``, ``empty`` and ``terminal``, with the decoded
+    claims (and, with ``keep_raw``, the claim list's JSON text).
     """
     json_rows = routed.where(F.col("decoder") != HOSPITAL_XML)
     xml_rows = routed.where(F.col("decoder") == HOSPITAL_XML)
@@ -74,24 +72,45 @@ def paged(routed: DataFrame, page_size: int = PAGE_SIZE, keep_raw: bool = False)
     docs = xml_page_flags(decode_xml_documents(xml_rows))
     claims_type = pages.schema["claims"].dataType
     xml_type = docs.schema["xml_claims"].dataType
-    both = pages.withColumn("xml_claims", F.col("xml_claims").cast(xml_type)).unionByName(
+    return pages.withColumn("xml_claims", F.col("xml_claims").cast(xml_type)).unionByName(
         docs.withColumn("claims", F.col("claims").cast(claims_type))
     )
+
+
+def apply_page_stop(flags: DataFrame) -> DataFrame:
+    """Add ``first_terminal``, ``kept``, ``complete`` and ``fetch_started``.
+
+    ``complete`` is true when every earlier page of the fetch is present, so
+    the decision for the page is final even while pages are still arriving.
+    """
     order = Window.partitionBy(*FETCH).orderBy("page", "response_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*FETCH)
     prior_terminal = F.coalesce(F.bool_or("terminal").over(before), F.lit(False))
+    earlier = F.coalesce(F.count(F.lit(1)).over(before), F.lit(0))
     is_xml = F.col("decoder") == HOSPITAL_XML
     kept_json = ~F.col("_prior") & (~F.col("terminal") | (~F.col("failed") & ~F.col("empty")))
     return (
-        both.withColumn("_prior", prior_terminal)
+        flags.withColumn("_prior", prior_terminal)
         .withColumn("first_terminal", F.col("terminal") & ~F.col("_prior"))
         .withColumn("kept", F.when(is_xml, ~F.col("body_missing")).otherwise(kept_json))
+        .withColumn("complete", is_xml | F.col("_prior") | (earlier >= F.col("page") - 1))
         .withColumn("fetch_started", F.min("fetched_at").over(whole))
         .drop("_prior")
     )
 
 
+def paged(routed: DataFrame, page_size: int = PAGE_SIZE, keep_raw: bool = False) -> DataFrame:
+    """Every routed response with its page-stop flags.
+
+    Adds ``n_claims``, ``failed``, ``empty``, ``terminal``, ``first_terminal``
+    (the fetch's first terminal page), ``kept`` (requested by the paging
+    loop and worth landing or counting) and ``fetch_started`` (the fetch's
+    earliest fetch time).
+    """
+    return apply_page_stop(page_flags(routed, page_size, keep_raw))
+
+
 def kept_pages(pages: DataFrame) -> DataFrame:
     """The pages the paging loop would have requested and kept."""
     return pages.where(F.col("kept"))
