@@ -5,7 +5,7 @@ on the claim id; top-1 per key pre-aggregates before the exchange, and the
 per-group reports aggregate map-side.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import storage
@@ -14,7 +14,7 @@ from claimflow.functions.fields import iso_weekday
 from claimflow.operators.incremental import high_water_mark as mark_of, newer_than_mark as newer_rows, refresh_current
 from claimflow.operators.normalise import timestamp_literal
 from claimflow.operators.upsert import append, batch_keys, delete_by_key as delete_rows, row_count, upsert
-from claimflow.operators.versions import current_from_staging, latest_per_key, version_order
+from claimflow.operators.versions import current_from_staging, number_versions
 from claimflow.schemas import CLAIM_COLUMNS, CURRENT_COLUMNS, CURRENT_SCHEMA, INGESTED_AT, KEY, STAGING_COLUMNS, STAGING_SCHEMA, VALID_NETWORK_STATUSES
 from claimflow.sources.tables import as_staging, read_table
 
@@ -48,16 +48,10 @@ def claim_versions(spark: SparkSession, root: str) -> DataFrame:
 
     The version number is the row's rank in the reverse of the version order
     (ascending with NULLs first), so the newest version has the highest
-    number and exact duplicates get consecutive numbers.
+    number and exact duplicates get consecutive numbers.  Numbering is split
+    across tasks even for the placeholder id, which holds a tenth of rows.
     """
-    rows = submissions(spark, root)
-    w = Window.partitionBy(KEY).orderBy(*version_order(rows.columns, ascending=True))
-    counts = Window.partitionBy(KEY)
-    return rows.select(
-        *STAGING_COLUMNS,
-        F.row_number().over(w).cast("int").alias("version"),
-        F.count(F.lit(1)).over(counts).cast("int").alias("n_versions"),
-    )
+    return number_versions(submissions(spark, root)).select(*STAGING_COLUMNS, "version", "n_versions")
 
 
 def current_claims_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:

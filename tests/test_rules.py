@@ -22,6 +22,7 @@ from claimflow.sources.raw_zone import explode_claims, parse_envelopes
 from claimflow.sources.responses import decode_xml_documents, route
 from claimflow.sources.xml_documents import parse_document
 from claimflow.plans.raw_zone import file_status, observation_counts
+from tests.conftest import bag
 
 
 def one_col(spark, values, fn, kind="string"):
@@ -189,14 +190,14 @@ def test_latest_and_upsert_and_refresh(spark):
     up = upsert(target, batch)
     assert sorted((r.claim_submission_id, str(r.total_billed_amount_usd)) for r in up.collect()) == [
         ("A", "5.00"), ("A", "6.00"), ("B", "3.00"), ("C", "7.00"), ("b", "4.00")]
-    assert sorted(up.collect()) == sorted(upsert(up, batch).collect())
+    assert bag(up.collect()) == bag(upsert(up, batch).collect())
     latest = {r.claim_submission_id: r for r in latest_per_key(up).collect()}
     assert latest["A"].total_billed_amount_usd == Decimal(6) and latest["A"].rn == 1
     empty = spark.createDataFrame([], CURRENT_SCHEMA)
     first = refresh_current(up, empty)
     assert first.count() == 4
     again = refresh_current(up, first)
-    assert sorted(again.collect()) == sorted(first.collect())
+    assert bag(again.collect()) == bag(first.collect())
 
 
 @pytest.mark.parametrize("parts", [1, 5])
@@ -205,4 +206,22 @@ def test_latest_ignores_partitioning(spark, data_dir, parts):
     rows = submissions(spark, f"{data_dir}/sf0.01")
     a = latest_per_key(rows.repartition(parts)).collect()
     b = latest_per_key(rows.orderBy(F.rand(7))).collect()
-    assert sorted(a) == sorted(b)
+    assert bag(a) == bag(b)
+
+
+def test_version_numbers_split_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from claimflow.operators.versions import number_versions, version_order
+
+    t0 = dt.datetime(2026, 3, 1, 0, 30)
+    rows = [("HOT", t0 + dt.timedelta(hours=i % 37), None, Decimal(i % 5)) for i in range(400)]
+    rows += [("K%d" % i, t0, None, None) for i in range(40)] + [("HOT", t0, None, Decimal(1))] * 3
+    df = staging_rows(spark, rows)
+    got = number_versions(df, partitions=8)
+    w = Window.partitionBy("claim_submission_id").orderBy(*version_order(df.columns, ascending=True))
+    want = df.withColumn("version", F.row_number().over(w)).withColumn(
+        "n_versions", F.count(F.lit(1)).over(Window.partitionBy("claim_submission_id")).cast("int"))
+    assert bag(got.collect()) == bag(want.collect())
+    ranges = number_versions(df, partitions=8).where("claim_submission_id = 'HOT'").select(F.spark_partition_id()).distinct().count()
+    assert ranges > 1
