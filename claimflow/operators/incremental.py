@@ -25,7 +25,9 @@ def newer_than_mark(staging: DataFrame, current: DataFrame) -> DataFrame:
     then runs where the staging rows are, with no shuffle of staging.
     """
     mark = high_water_mark(current).scalar()
-    return staging.where(mark.isNull() | (F.col(INGESTED_AT) > mark))
+    # One reference to the subquery; an empty table's NULL mark admits all rows.
+    floor = F.coalesce(mark, F.lit("0001-01-01T00:00:00Z").cast("timestamp"))
+    return staging.where(F.col(INGESTED_AT) > floor)
 
 
 def refresh_current(staging: DataFrame, current: DataFrame, key: str = KEY) -> DataFrame:
