@@ -5,7 +5,9 @@ on the claim id; top-1 per key pre-aggregates before the exchange, and the
 per-group reports aggregate map-side.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import storage
@@ -18,6 +20,8 @@ from claimflow.operators.versions import current_from_staging, number_versions
 from claimflow.schemas import CLAIM_COLUMNS, CURRENT_COLUMNS, CURRENT_SCHEMA, INGESTED_AT, KEY, STAGING_COLUMNS, STAGING_SCHEMA, VALID_NETWORK_STATUSES
 from claimflow.sources.tables import as_staging, read_table
 
+log = logging.getLogger("claimflow")
+
 
 def submissions(spark: SparkSession, root: str) -> DataFrame:
     return as_staging(read_table(spark, root, "claim_submissions"))
@@ -93,7 +97,10 @@ def upsert_staging_batch(spark: SparkSession, root: str, table_dir: str | None =
     batch's row count, duplicates included, is logged with it.
     """
     table = table_dir or storage.new_work_dir(spark, "claim_submissions")
-    path = storage.publish(upsert(submissions(spark, root), batch(spark, root)), table)
+    loaded = Observation("rows_loaded")
+    incoming = batch(spark, root).observe(loaded, F.count(F.lit(1)).alias("rows_loaded"))
+    path = storage.publish(upsert(submissions(spark, root), incoming), table)
+    log.info("loaded %s rows into %s", loaded.get["rows_loaded"], path)
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
 
 

@@ -30,10 +30,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local-mode session runs on one machine, so when it names no folder a
+    fresh temporary one is set on it; a cluster session must name one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="claimflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return str(root).rstrip("/")
