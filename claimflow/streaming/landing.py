@@ -47,9 +47,9 @@ def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame,
             candidates = candidates.join(landed, "response_id", "left_anti")
 
         decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
-        judged = candidates.join(decided, "response_id", "inner")
-        write_raw_zone(landing_rows(landed_pages(judged.where(F.col("complete")))), raw_root)
-        waiting = judged.where(~F.col("complete")).select(*candidates.columns)
+        with_decision = candidates.join(decided, "response_id", "inner")
+        write_raw_zone(landing_rows(landed_pages(with_decision.where(F.col("complete")))), raw_root)
+        waiting = with_decision.where(~F.col("complete")).select(*candidates.columns)
         storage.publish(waiting, f"{state_dir}/pending")
     finally:
         flags.unpersist()
