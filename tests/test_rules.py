@@ -225,3 +225,26 @@ def test_version_numbers_split_a_hot_key(spark):
     assert bag(got.collect()) == bag(want.collect())
     ranges = number_versions(df, partitions=8).where("claim_submission_id = 'HOT'").select(F.spark_partition_id()).distinct().count()
     assert ranges > 1
+
+
+def test_duplicate_pages_and_quarantine_cover_every_element(spark, data_dir, tmp_path):
+    from claimflow.plans import raw_zone
+
+    same = json.dumps({"provider": "A", "claims": [CLAIM, None]})
+    rows = [("b.json", "provider", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 1), same),
+            ("a.json", "provider", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 2), same),
+            ("c.json", "provider", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 3, 2), same + " "),
+            ("d.json", "provider", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 3), ""),
+            ("e.json", "provider", "A", dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 4), "")]
+    spark.createDataFrame(rows, LANDED_FILE_SCHEMA).write.parquet(str(tmp_path / "landed_files.parquet"))
+    groups = raw_zone.duplicate_landed_pages(spark, str(tmp_path)).collect()
+    assert [(g.first_path, g.n_files, g.n_claims) for g in groups] == [("a.json", 2, 2)]
+    late = raw_zone.late_landed_files(spark, str(tmp_path)).collect()
+    assert [(r.path, r.days_late) for r in late] == [("c.json", 2)]
+
+    root = f"{data_dir}/odd"
+    everything = raw_zone.explode_envelopes(spark, root).select("path", "position")
+    kept = raw_zone.drop_missing_ids(spark, root).select("path", "position")
+    set_aside = raw_zone.quarantine_missing_ids(spark, root, str(tmp_path / "quarantine")).select("path", "position")
+    assert bag(kept.unionByName(set_aside).collect()) == bag(everything.collect())
+    assert kept.join(set_aside, ["path", "position"]).count() == 0
