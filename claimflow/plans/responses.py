@@ -25,7 +25,6 @@ from claimflow.operators.paging import (
 from claimflow.sources.responses import (
     CLEARINGHOUSE,
     HOSPITAL_JSON,
-    HOSPITAL_XML,
     decode_json_pages,
     decode_xml_documents,
     page_entries,
