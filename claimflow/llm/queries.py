@@ -6,7 +6,7 @@ Every function takes a session and the folder that holds the tables.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import language_id
+from claimflow.llm import decontamination, language_id, secret_scan
 from claimflow.sources.tables import read_table
 
 
@@ -22,3 +22,31 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language_id.identify_languages(
         documents.select("doc_id", held_out().alias("held_out"), "text"), model
     ).drop("text")
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items, and how many words of them."""
+    marked = decontamination.mark_contaminated(
+        read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark")
+    )
+    items = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The credentials in every document, by kind and place."""
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+    def count(kind: str):
+        index = secret_scan.KINDS.index(kind)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == index)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secret_scan.span_list(F.col("secrets")), 256).alias("base_sha256"),
+        secret_scan.span_list(F.concat("secrets", "linked_secrets")).alias("spans"),
+        F.size("linked_secrets").cast("long").alias("n_linked"),
+    )
