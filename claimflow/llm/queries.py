@@ -3,10 +3,12 @@
 Every function takes a session and the folder that holds the tables.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import decontamination, language_id, secret_scan
+from claimflow.llm import decontamination, language_id, line_frequency, packing, secret_scan
 from claimflow.sources.tables import read_table
 
 
@@ -50,3 +52,19 @@ def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
         secret_scan.span_list(F.concat("secrets", "linked_secrets")).alias("spans"),
         F.size("linked_secrets").cast("long").alias("n_linked"),
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document and whether its quality is good enough to keep it."""
+    return line_frequency.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text", "source"))
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens.
+
+    The tokenizer defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return packing.pack_documents(documents, tokenizer_file, with_ids=False)

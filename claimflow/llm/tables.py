@@ -17,15 +17,16 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def text_key(key: str, text: str) -> list[Column]:
-    """Columns that tell rows apart: the key, and hash and length of the text.
+def text_key(key: str, text: str, *also: str) -> list[Column]:
+    """Columns that tell rows apart: the key, a hash of the text and its length.
 
-    Rows alike in all three have the same text, so any result derived from
-    the text holds for each of them, also when keys repeat or are NULL.
+    Rows alike in all three have the same text (and the same ``also``
+    columns), so any result derived from these holds for each of them, also
+    when keys repeat or are NULL.
     """
     return [
         F.col(key).alias("_key"),
-        F.xxhash64(F.col(text)).alias("_hash"),
+        F.xxhash64(F.col(text), *map(F.col, also)).alias("_hash"),
         F.coalesce(F.length(F.col(text)), F.lit(-1)).alias("_length"),
     ]
 
