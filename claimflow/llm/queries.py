@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import decontamination, language_id, line_frequency, packing, secret_scan
+from claimflow.llm import decontamination, jaccard_join, language_id, line_frequency, packing, secret_scan
 from claimflow.sources.tables import read_table
 
 
@@ -68,3 +68,8 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer_file: str | Non
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     return packing.pack_documents(documents, tokenizer_file, with_ids=False)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard_join.link_near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
