@@ -8,7 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import decontamination, jaccard_join, language_id, line_frequency, packing, secret_scan
+from claimflow import storage
+from claimflow.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    language_id,
+    line_frequency,
+    packing,
+    secret_scan,
+    substring_dedup,
+    url_rules,
+    warc,
+)
 from claimflow.sources.tables import read_table
 
 
@@ -73,3 +85,43 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer_file: str | Non
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_join.link_near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without long passages that earlier ones hold."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(documents, with_text=False)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_main_text(read_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as the web archives hold it, after writing and reading them."""
+    folder = f"{storage.new_work_dir(spark, 'archives')}/warc"
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, with_content=False))
+    facts = F.col("metadata.content").cast("string")
+    return captures.select(
+        F.regexp_extract(facts, r"page: (-?\d+)", 1).try_cast("long").alias("page_id"),
+        F.regexp_extract(facts, r"payload-bytes: (\d+)", 1).cast("long").alias("payload_bytes"),
+        F.when(F.col("response.type") == "response", F.col("response.payload_digest"))
+        .otherwise(F.substring_index("response.declared_digest", ":", -1)).alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.regexp_extract("response.refers_to", r"page:(-?\d+)", 1).try_cast("long").alias("refers_to"),
+    )
+
+
+# Host and start of path; the longest rule that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to block or allow by their URL."""
+    labels = read_table(spark, tables, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+    )
+    return url_rules.judge_urls(read_table(spark, tables, "pages"), labels, URL_RULES)

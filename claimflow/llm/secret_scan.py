@@ -145,6 +145,13 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def without_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with every plain and linked secret in the text replaced by a mark."""
+    found = find_secrets(documents, key, text)
+    clean = redact(F.col(text), F.concat("secrets", "linked_secrets"))
+    return found.select(*[clean.alias(text) if c == text else f"`{c}`" for c in documents.columns])
+
+
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined in order of start and kind."""
     names = F.array(*map(F.lit, KINDS))

@@ -39,4 +39,4 @@ def join_by_key(left: DataFrame, right: DataFrame, how: str = "left") -> DataFra
     renamed = right.withColumnsRenamed({c: f"{c}_right" for c in KEY})
     condition = [F.col(c).eqNullSafe(F.col(f"{c}_right")) for c in KEY]
     joined = left.join(renamed, condition[0] & condition[1] & condition[2], how)
-    return joined.drop(*[f"{c}_right" for c in KEY])
+    return joined if how == "left_semi" else joined.drop(*[f"{c}_right" for c in KEY])
