@@ -7,11 +7,12 @@ into a few more parts than that, so linked sets of one size band agree on
 whole parts: for small sets on a pair of parts, for larger ones on single
 parts.  What a set holds in a part, or pair of parts, is a signature.
 
-Sets that share a signature are candidates, and candidates are compared in
-full.  No signature's sets are paired with one another.  At first each is
-compared with one leader only; then sets that are still in different
-components are compared if their parts differ little enough, a few partners
-at a time, until no pair is left untried.
+Sets that share a signature are candidates.  A bit sketch of each set holds
+the parity of its shingles per slot; two sketches never differ in more bits
+than the sets differ in shingles, so it rules out most pairs without loss, and
+what remains is compared in full.  At first each set is compared with one
+leader per signature only; then sets that are still in different components
+are compared, a few partners at a time, until no pair is left untried.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,9 @@ THRESHOLD = 75
 MAX_PARTS = 48
 # Up to this many differences, pairs of parts give the signatures.
 PAIRS_UP_TO = 7
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 16
+# At most so many numbers are broadcast to single out the texts to compare.
+HASH_SLOTS = 1 << 21
 
 
 def _bands() -> list[int]:
@@ -58,6 +61,7 @@ class Parts:
         self.parts = differences + 2 if self.pairs else max(differences + 1, min(2 * differences, MAX_PARTS))
         self.used = min(self.parts, MAX_PARTS)
         self.empty = differences == 0
+        self.sketch_bits = max(64, 1 << (8 * differences - 1).bit_length()) if differences else 64
         self.edges = np.array([i * (1 << 64) // self.parts for i in range(self.used)], np.uint64)
         self.whole = self.used == self.parts
         self.end = None if self.whole else np.uint64(self.used * (1 << 64) // self.parts)
@@ -65,22 +69,30 @@ class Parts:
         count = len(self.first) if self.pairs else self.used
         self.names = mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 20))
 
-    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
-        """Signatures of a sorted set and one byte per part, 0 for an empty part."""
+    def describe(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+        """A sorted set's signatures (0: none), four bytes of each part's content, and parity sketch."""
         if self.empty:
-            return np.empty(0, np.uint64), b""
+            return np.empty(0, np.uint64), b"", b""
+        mixed = mix(shingles)
+        slots = (mixed >> np.uint64(65 - self.sketch_bits.bit_length())).astype(np.int64)
+        sketch = np.packbits((np.bincount(slots, minlength=self.sketch_bits) & 1).astype(np.uint8)).tobytes()
         cuts = np.searchsorted(shingles, self.edges)
         end = len(shingles) if self.whole else np.searchsorted(shingles, self.end)
         sums = np.zeros(end + 1, np.uint64)
-        np.cumsum(mix(shingles[:end]), out=sums[1:])
+        np.cumsum(mixed[:end], out=sums[1:])
         ends = np.append(cuts[1:], end)
-        content = mix(sums[ends] - sums[cuts])
         filled = ends > cuts
-        sketch = np.where(filled, 1 + (content >> np.uint64(56)) % np.uint64(255), 0).astype(np.uint8).tobytes()
-        content[~filled] = 0
+        content = np.where(filled, mix(sums[ends] - sums[cuts]) | np.uint64(1 << 32), np.uint64(0))
+        parts = (content >> np.uint64(32)).astype(np.uint32).tobytes()
         if self.pairs:
-            return mix(mix(content[self.first] + np.uint64(1)) + content[self.second] + self.names), sketch
-        return mix(content + self.names)[filled], sketch
+            return mix(mix(content[self.first] + np.uint64(1)) + content[self.second] + self.names), parts, sketch
+        return np.where(filled, mix(content + self.names), np.uint64(0)), parts, sketch
+
+    def first_shared(self, one: np.ndarray, other: np.ndarray) -> int:
+        """The place of the first signature that two sets share, from their parts."""
+        same = one == other
+        shared = same[self.first] & same[self.second] if self.pairs else same & (one > 0)
+        return int(shared.argmax())
 
 
 _parts: dict[int, Parts] = {}
@@ -105,8 +117,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 _BAND = T.StructType([
-    T.StructField("band", T.IntegerType()), T.StructField("sketch", T.BinaryType()),
-    T.StructField("signatures", T.ArrayType(T.LongType())),
+    T.StructField("band", T.IntegerType()), T.StructField("signatures", T.ArrayType(T.LongType())),
+    T.StructField("parts", T.BinaryType()), T.StructField("sketch", T.BinaryType()),
 ])
 _SET = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
@@ -114,13 +126,13 @@ _SET = T.StructType([
 ])
 
 
-def _band_array(rows: list[tuple[int, bytes, np.ndarray]]) -> pa.Array:
-    ends = np.cumsum([0, *(len(r[2]) for r in rows)]).astype(np.int32)
-    flat = np.concatenate([r[2] for r in rows]) if rows else np.empty(0, np.uint64)
+def _band_array(rows: list[tuple[int, np.ndarray, bytes, bytes]]) -> pa.Array:
+    ends = np.cumsum([0, *(len(r[1]) for r in rows)]).astype(np.int32)
+    flat = np.concatenate([r[1] for r in rows]) if rows else np.empty(0, np.uint64)
     signatures = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
     return pa.StructArray.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()), signatures],
-        names=["band", "sketch", "signatures"],
+        [pa.array([r[0] for r in rows], pa.int32()), signatures, *(pa.array([r[i] for r in rows], pa.binary()) for i in (2, 3))],
+        names=["band", "signatures", "parts", "sketch"],
     )
 
 
@@ -132,7 +144,7 @@ def _describe(texts: pa.Array) -> pa.Array:
         sizes.append(len(shingles))
         names.append(int(mix(np.array([mix(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0]))
         for level, rows in ((band, own), (band + 1, above)):
-            rows.append((level, *reversed(parts_of(level).signatures(shingles))))
+            rows.append((level, *parts_of(level).describe(shingles)))
     return pa.StructArray.from_arrays(
         [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _band_array(own), _band_array(above)],
         names=["n_shingles", "set_id", "own", "next"],
@@ -183,40 +195,49 @@ def verify(edges: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.select("a", "b", "shingles").mapInArrow(_compare, "a long, b long")
 
 
-def _close(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, band: int) -> np.ndarray:
-    """Which sets can link with one, by the number of parts that differ."""
-    differ = (others != one).sum(axis=1)
-    if parts_of(band).whole:
-        return differ <= (sizes + size) // 7
-    return ((others == one) & (one > 0)).sum(axis=1) >= 3
+@F.arrow_udf(T.BooleanType())
+def _near(one: pa.Array, other: pa.Array, size: pa.Array, other_size: pa.Array) -> pa.Array:
+    """Whether two sets can link, by size and parity sketch."""
+    return pa.array([
+        100 * min(n, m) >= THRESHOLD * max(n, m)
+        and (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() <= (n + m) // 7
+        for a, b, n, m in zip(*(x.to_pylist() for x in (one, other, size, other_size)), strict=True)
+    ], pa.bool_())
 
 
 def _partners(most: int):
-    """Pairs from different components that share a signature: up to ``most`` for each set."""
+    """Pairs from different components that can link: up to ``most`` for each set and signature.
+
+    A pair that shares several signatures comes up under the first one only.
+    """
 
     def pair(group: list[tuple]) -> Iterator[tuple[int, int, bool]]:
-        _, ids, parts, sizes, bands, sketches = zip(*group, strict=True)
-        if len(set(parts)) < 2:
+        _, places, bands, ids, components, sizes, parts, sketches = zip(*group, strict=True)
+        if len(set(components)) < 2:
             return
-        ids, parts, sizes = np.array(ids), np.array(parts), np.array(sizes)
-        sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
+        band, components, sizes = parts_of(bands[0]), np.array(components), np.array(sizes)
+        parts = np.frombuffer(b"".join(parts), np.uint32).reshape(len(ids), -1)
+        sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)
         for i in range(1, len(ids)):
-            other = np.flatnonzero(parts[:i] != parts[i])
-            fit = other[_close(sketches[i], sketches[other], sizes[i], sizes[other], bands[0])]
-            for j in fit[:most]:
-                yield int(ids[j]), int(ids[i]), len(fit) > most
+            differ = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            fit = np.flatnonzero((differ <= (sizes[:i] + sizes[i]) // 7) & (components[:i] != components[i]))
+            found = 0
+            for j in fit:
+                if band.first_shared(parts[i], parts[j]) == places[i]:
+                    found += 1
+                    if found > most:
+                        yield ids[i], ids[i], True
+                        break
+                    yield ids[j], ids[i], False
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["signature", "set_id", "component", "n_shingles", "band", "sketch"]
+        names = ["signature", "place", "band", "set_id", "component", "n_shingles", "parts", "sketch"]
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in names), strict=True))
-        found: set = set()
         for _, group in groupby(rows, key=lambda r: r[0]):
-            found.update(pair(list(group)))
-        columns = list(zip(*sorted(found), strict=True)) or [[], [], []]
-        kinds = [pa.int64(), pa.int64(), pa.bool_()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["a", "b", "more"]
-        )
+            found = list(pair(list(group)))
+            if found:
+                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_()), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names=["a", "b", "more"])
 
     return run
 
@@ -227,20 +248,19 @@ def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str
         F.first(F.struct(*KEY, "n_shingles", "own", "next")).alias("s")
     )
     levels = written(distinct.select("set_id", "s.*"), "sets")
-    signed = levels.select("set_id", F.explode(F.array("own", "next")).alias("level"))
-    signed = signed.select("set_id", F.col("level.band").alias("band"), F.explode("level.signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    groups = written(signed.join(shared.drop("n"), "signature"), "signatures")
-
-    candidates = levels.join(groups.select("set_id").distinct(), "set_id").select("set_id", *KEY)
-    bodies = documents.select(*text_key(key, text), F.col(text).alias("_text"))
-    sets = written(
-        join_by_key(bodies, candidates, "inner").select("set_id", _shingle_bytes("_text").alias("shingles")), "shingles"
-    )
-    links = written(verify(groups.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct(), sets), "links")
-    sketches = levels.select("set_id", "n_shingles", F.explode(F.array("own", "next")).alias("level")).select(
-        "set_id", "n_shingles", F.col("level.band").alias("band"), F.col("level.sketch").alias("sketch")
-    )
+    bands = levels.select("set_id", "n_shingles", F.explode(F.array("own", "next")).alias("b"))
+    bands = bands.select("set_id", "n_shingles", "b.*")
+    signed = bands.select("set_id", "band", F.posexplode("signatures").alias("place", "signature")).where("signature <> 0")
+    same = Window.partitionBy("signature")
+    shared = signed.withColumns({"a": F.min("set_id").over(same), "n": F.count("*").over(same)}).where("n > 1")
+    groups = written(shared.drop("n"), "signatures")
+
+    sketches = bands.select("set_id", "band", "n_shingles", "sketch")
+    edges = groups.where("a <> set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.max("band").alias("band"))
+    for end in ("a", "b"):
+        edges = edges.join(sketches.toDF(end, "band", f"size_{end}", f"sketch_{end}"), [end, "band"])
+    edges = written(edges.where(_near("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b"), "pairs")
+    links = _verified(edges, levels, documents, key, text)
     most = FIRST_PARTNERS
     while True:
         components = written(connected_components(links), "components")
@@ -250,34 +270,70 @@ def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str
             placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high").select("signature")
         )
-        rows = placed.join(open_groups, "signature").join(sketches, ["set_id", "band"])
-        rows = rows.select("signature", "set_id", "component", "n_shingles", "band", "sketch")
+        rows = placed.join(open_groups, "signature").join(bands.drop("signatures"), ["set_id", "band"])
+        rows = rows.select("signature", "place", "band", "set_id", "component", "n_shingles", "parts", "sketch")
         ordered = rows.repartition("signature").sortWithinPartitions("signature", "set_id")
         pairs = written(ordered.mapInArrow(_partners(most), "a long, b long, more boolean"), "pairs")
-        new = written(verify(pairs.select("a", "b").distinct(), sets), "links")
-        unfinished = not pairs.where("more").isEmpty()
-        if not new.isEmpty():
-            links = links.unionByName(new)
-        elif not unfinished:
+        new = _verified(pairs.where("not more").select("a", "b").distinct(), levels, documents, key, text)
+        finished = pairs.where("more").isEmpty()
+        if new.isEmpty() and finished:
             return components
-        if not unfinished:
+        links = links.unionByName(new)
+        if finished:
             return connected_components(links)
-        most *= 16
+        # Only signatures of sets with partners left to try are looked at again.
+        open_sets = pairs.where("more").select(F.col("b").alias("set_id")).distinct()
+        groups = written(groups.join(groups.join(open_sets, "set_id").select("signature").distinct(), "signature"), "signatures")
+        most *= 64
 
 
-def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of every document.
+def _verified(edges: DataFrame, levels: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The edges that hold in full; the shingles of their sets are made anew from the texts."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = written(levels.join(ends, "set_id").select("set_id", *KEY), "wanted")
+    # A bounded number of hash slots keeps most other texts out of the join.
+    slot = F.pmod("_hash", F.lit(HASH_SLOTS)).alias("slot")
+    bodies = documents.select(*text_key(key, text), F.col(text).alias("_text")).withColumn("slot", slot)
+    bodies = bodies.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    sets = join_by_key(bodies, wanted, "inner").select("set_id", _shingle_bytes("_text").alias("shingles"))
+    return written(verify(edges, written(sets, "shingles")), "links")
+
 
-    ``component_id`` is the smallest key that links lead to.  Documents with
-    equal sets always link.  A document without words links with nothing; a
-    NULL text has none.  Rows with a NULL key link as well, but name no component.
+def near_duplicate_groups(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``text_key`` columns, ``n_shingles`` and ``component`` of every document.
+
+    Documents with equal sets share a component.  One without words has none.
     """
     rows = documents.select(*text_key(key, text), _describe(F.col(text)).alias("set"))
     described = written(rows.select(*KEY, "set.*"), "documents")
     components = similar_sets(described, documents, key, text)
-    placed = described.select("_key", "n_shingles", "set_id").join(
-        components, F.col("set_id") == F.col("node"), "left"
-    ).withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
+    placed = described.select(*KEY, "n_shingles", "set_id").join(components, F.col("set_id") == F.col("node"), "left")
+    return placed.select(
+        *KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component")
+    )
+
+
+def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` of every document.
+
+    ``component_id`` is the smallest key that links lead to.  A document
+    without words links with nothing; a NULL text has none.  Rows with a NULL
+    key link as well, but name no component.
+    """
+    placed = near_duplicate_groups(documents, key, text)
     names = placed.groupBy("component").agg(F.min("_key").alias("component_id"))
     named = placed.join(names.where("component IS NOT NULL"), "component", "left")
     return named.select(F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id"))
+
+
+def keep_one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` without near-duplicates: of each group the row with the smallest key stays.
+
+    Rows without words all stay, but for full repeats of a key and text.
+    """
+    placed = near_duplicate_groups(documents, key, text)
+    first = F.min(F.struct(F.col("_key").isNull().alias("unnamed"), *KEY)).alias("first")
+    kept = placed.where("component IS NOT NULL").groupBy("component").agg(first).select("first._key", "first._hash", "first._length")
+    kept = kept.unionByName(placed.where("component IS NULL").select(*KEY).distinct())
+    rows = documents.select("*", *text_key(key, text))
+    return join_by_key(rows, written(kept, "kept"), "left_semi").dropDuplicates(KEY).drop(*KEY)
