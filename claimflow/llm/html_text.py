@@ -100,15 +100,16 @@ def learn_tag_scores(pages: DataFrame, body: str = "html", sample_pages: int = S
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The article's blocks, joined by line breaks; empty if there is none."""
     tokens = list(page_tokens(page or ""))
-    best, low, high, total, start = 0.0, 0, 0, 0.0, 0
+    best, low, high, total, start, marked = 0.0, 0, 0, 0.0, 0, False
     for i, ((mark, name, text), kind) in enumerate(zip(tokens, _kinds(tokens), strict=True)):
         if name in ("article", "main") and not _ASIDE_NAMES.search(text):
-            # Where a page marks its article, the run begins and ends there.
-            total, start = (0.0, i + 1) if mark.startswith("/") else (MARKED_ARTICLE, i)
+            # Where a page marks its article, the run begins and ends there, and tags inside are free.
+            marked = not mark.startswith("/")
+            total, start = (MARKED_ARTICLE, i) if marked else (0.0, i + 1)
         elif total <= 0:
             total, start = 0.0, i
         if name not in ("article", "main"):
-            total += scores.get(kind, UNKNOWN_TAG) if name else WORD_SCORE * len(text.split())
+            total += (0 if marked else scores.get(kind, UNKNOWN_TAG)) if name else WORD_SCORE * len(text.split())
         if total > best:
             best, low, high = total, start, i + 1
     blocks, block, skipped, depth = [], [], "", 0
