@@ -93,7 +93,7 @@ def json_number_text(text: Column) -> Column:
     digits = F.concat(lead, frac)
     n_int = exp + 1
     int_part = F.rpad(digits, F.greatest(n_int, F.length(digits)), "0").substr(F.lit(1), n_int)
-    frac_part = F.coalesce(F.nullif(F.substring(digits, 1, 1000).substr(n_int + 1, F.lit(1000)), F.lit("")), F.lit("0"))
+    frac_part = F.coalesce(F.nullif(digits.substr(n_int + 1, F.length(digits)), F.lit("")), F.lit("0"))
     plain_large = F.concat(sign, int_part, F.lit("."), frac_part)
     plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     scientific = F.concat(

@@ -111,11 +111,6 @@ def paged(routed: DataFrame, page_size: int = PAGE_SIZE, keep_raw: bool = False)
     return apply_page_stop(page_flags(routed, page_size, keep_raw))
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """The pages the paging loop would have requested and kept."""
-    return pages.where(F.col("kept"))
-
-
 def landed_pages(pages: DataFrame) -> DataFrame:
     """Pages that land: kept, not failed, and holding at least one claim entry."""
     return pages.where(F.col("kept") & ~F.col("failed") & (F.coalesce(F.col("n_claims"), F.lit(0)) > 0))

@@ -13,6 +13,10 @@ from claimflow.schemas import KEY
 from claimflow.sources.tables import as_staging
 
 
+# Claim ids are short, so this many take a few dozen megabytes.
+BROADCAST_KEYS = 500_000
+
+
 def batch_keys(batch: DataFrame, key: str = KEY) -> DataFrame:
     """The batch's distinct keys, aggregated map-side before any shuffle."""
     return batch.select(key).where(F.col(key).isNotNull()).distinct()
@@ -21,11 +25,14 @@ def batch_keys(batch: DataFrame, key: str = KEY) -> DataFrame:
 def delete_by_key(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
     """Target rows whose key occurs nowhere in the batch; duplicates stay.
 
-    An anti join against the batch's distinct keys.  With adaptive execution
-    the key side is broadcast when it proves small at run time and the join
-    stays a shuffle join, with skewed partitions split, when it does not.
+    The batch's distinct keys are counted first.  Up to ``BROADCAST_KEYS`` of
+    them go to every executor and the target stays where it is; more are
+    joined by a shuffle.
     """
-    return target.join(batch_keys(batch, key), on=key, how="left_anti")
+    keys = batch_keys(batch, key)
+    if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return target.join(keys, on=key, how="left_anti")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:

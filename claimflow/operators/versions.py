@@ -46,31 +46,30 @@ def current_from_staging(staging: DataFrame) -> DataFrame:
     return latest_per_key(staging).select(*CURRENT_COLUMNS)
 
 
-def number_versions(df: DataFrame, key: str = KEY, partitions: int | None = None) -> DataFrame:
+def number_versions(df: DataFrame, key: str = KEY) -> DataFrame:
     """Number every row within its key, oldest first, with the key's row count.
 
     Adds ``version`` (1 for the oldest, exact duplicates consecutive) and
     ``n_versions``.  A plain window over the key would put a hot key's rows
-    in one task.  Instead the rows are range-partitioned on the key and the
-    full version order, which splits a hot key across many tasks; each row
-    is numbered within its range, and a per-key offset (the rows of that key
-    in earlier ranges) is added.  The offsets come from one count per (key,
-    range), so they stay small however large a key grows.
+    in one task.  Instead rows are numbered within their key and pair of
+    stamps, which splits a hot key into many groups, and the rows of the
+    key's earlier groups are added.  Those come from one count per group, so
+    they stay small however large a key grows.
     """
-    order = version_order(df.columns, key, ascending=True)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn("_range", F.spark_partition_id())
-    local = Window.partitionBy("_range", key).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    counts = ranged.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        key, "_range",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(key)).alias("n_versions"),
+    stamps = [c for c in (INGESTED_AT, FETCHED_AT) if c in df.columns]
+    group = [key, *stamps]
+    within = Window.partitionBy(*group).orderBy(*version_order(df.columns, key, ascending=True))
+    earlier = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in stamps])
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_g_{c}") for c in group],
+        F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("_total"),
     )
-    return numbered.join(offsets, [key, "_range"], "inner").select(
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    return df.withColumn("_local", F.row_number().over(within)).join(counts, same).select(
         *df.columns,
         (F.col("_local") + F.col("_offset")).cast("int").alias("version"),
-        F.col("n_versions").cast("int").alias("n_versions"),
+        F.col("_total").cast("int").alias("n_versions"),
     )

@@ -4,6 +4,7 @@ Each job writes its outputs (normalised Parquet, staging and current tables)
 and returns what it wrote, read back, so callers see exactly the files.
 """
 
+from functools import reduce
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -178,22 +179,22 @@ def raw_to_current(spark: SparkSession, root: str, landed_date=None, run_ts=None
 def intake_run(spark: SparkSession, root: str, run_ts=None, work_dir=None) -> DataFrame:
     """One scheduled four-hourly run, from captured responses to current claims.
 
-    Lands the captured responses in a raw zone, normalises the run's landed
-    day from it, upserts staging and refreshes current claims; returns the
+    Lands the captured responses in a raw zone, normalises every date that
+    landed there, upserts staging and refreshes current claims; returns the
     refreshed current table.
     """
     work = work_dir or storage.new_work_dir(spark, "intake_run")
     response_plans.fetch_and_land(spark, root, work_dir=f"{work}/ingest")
-    raw = spark.read.parquet(f"{work}/ingest/raw_zone")
+    raw = response_plans.read_raw_zone(spark, f"{work}/ingest/raw_zone")
     staging = as_staging(read_table(spark, root, "claim_submissions"))
     current = read_table(spark, root, "current_claims").select(*CURRENT_COLUMNS)
-    day = latest_landed_date(raw)
+    days = sorted(r[0] for r in raw.select("landed_date").distinct().collect())
+    if not days:
+        return current
     if run_ts is None:
         latest = max_timestamp((staging, "_ingested_at"), (current, "_ingested_at"), (raw, "fetched_at"))
         run_ts = next_run_stamp(latest)
-    if day is None:
-        return current
-    path, _ = normalise_files(spark, raw, day, f"{work}/normalised", run_ts, keep_lineage=True)
-    batch = read_normalised(spark, path, STAGING_COLUMNS)
+    paths = [normalise_files(spark, raw, d, f"{work}/normalised", run_ts, keep_lineage=True)[0] for d in days]
+    batch = reduce(DataFrame.unionByName, [read_normalised(spark, p, STAGING_COLUMNS) for p in paths])
     _, refreshed = refresh_tables(spark, batch, staging, current, work)
     return refreshed

@@ -117,13 +117,16 @@ def quarantine_missing_ids(spark: SparkSession, root: str, quarantine_dir: str |
     ``quarantine_dir`` (a fresh folder under the checkpoint root by default)
     and the written rows are returned.
     """
-    elements = _elements(spark, root)
+    # The list read as texts keeps fields that the claim schema does not know.
+    texts = F.from_json("content", "claims array<string>")["claims"]
+    parsed = parse_envelopes(landed_files(spark, root)).withColumn("texts", texts)
+    elements = explode_claims(parsed, keep=("path", "texts"))
     unkeyed = elements.where(F.col("claim").isNull() | resolved_id().isNull()).select(
         "path",
         "position",
         F.when(F.col("claim").isNull(), F.lit("null_element")).otherwise(F.lit("missing_id")).alias("reason"),
         F.coalesce(F.col("provider"), F.col("hospital")).alias("source_system"),
-        F.coalesce(F.to_json(F.col("claim")), F.lit("null")).alias("raw_json"),
+        F.coalesce(F.get("texts", F.col("position") - 1), F.lit("null")).alias("raw_json"),
     )
     target = quarantine_dir or storage.new_work_dir(spark, "quarantine_missing_ids")
     unkeyed.write.mode("append").parquet(target)

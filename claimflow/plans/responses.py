@@ -22,6 +22,7 @@ from claimflow.operators.paging import (
     paged,
     run_summary,
 )
+from claimflow.schemas import RAW_ZONE_SCHEMA
 from claimflow.sources.responses import (
     CLEARINGHOUSE,
     HOSPITAL_JSON,
@@ -215,11 +216,16 @@ def write_raw_zone(rows: DataFrame, raw_root: str) -> None:
     rows.write.mode("append").partitionBy("feed", "source_name", "landed_date").parquet(raw_root)
 
 
+def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw zone's landed pages; none when no page has landed yet."""
+    return spark.read.schema(RAW_ZONE_SCHEMA).parquet(raw_root)
+
+
 def land_envelopes(spark: SparkSession, root: str, raw_root: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Land every kept, non-empty, non-failed page in the raw zone and list them."""
     target = raw_root or storage.new_work_dir(spark, "raw_zone")
     write_raw_zone(landing_rows(paged(_routed(spark, root), page_size, keep_raw=True)), target)
-    return spark.read.parquet(target).select(*LANDED_COLUMNS)
+    return read_raw_zone(spark, target).select(*LANDED_COLUMNS)
 
 
 def landing_paths(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -252,4 +258,4 @@ def fetch_and_land(spark: SparkSession, root: str, work_dir: str | None = None,
         ).parquet(f"{work}/unrouted_responses")
     finally:
         pages.unpersist()
-    return spark.read.parquet(f"{work}/raw_zone").select(*LANDED_COLUMNS)
+    return read_raw_zone(spark, f"{work}/raw_zone").select(*LANDED_COLUMNS)

@@ -90,31 +90,35 @@ def delete_by_key(spark: SparkSession, root: str) -> DataFrame:
     return delete_rows(submissions(spark, root), batch(spark, root))
 
 
-def upsert_staging_batch(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+def load_staging_batch(spark: SparkSession, root: str, table_dir: str | None = None) -> tuple[DataFrame, int]:
     """Load the batch into staging, replacing every staged row of its keys.
 
-    The new staging table is published atomically as a new version; the
-    batch's row count, duplicates included, is logged with it.
+    The new staging table is published atomically as a new version.  Returns
+    it with the number of rows loaded, duplicates included.
     """
     table = table_dir or storage.new_work_dir(spark, "claim_submissions")
     loaded = Observation("rows_loaded")
     incoming = batch(spark, root).observe(loaded, F.count(F.lit(1)).alias("rows_loaded"))
     path = storage.publish(upsert(submissions(spark, root), incoming), table)
     log.info("loaded %s rows into %s", loaded.get["rows_loaded"], path)
-    return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
+    return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS), loaded.get["rows_loaded"]
+
+
+def upsert_staging_batch(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The staging table once the batch has replaced every staged row of its keys."""
+    return load_staging_batch(spark, root, table_dir)[0]
 
 
 def append_staging_load(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Bulk-append the batch to staging with no key check.
 
-    The existing staged files are written once, then the batch is appended as
-    new files beside them; nothing already written is rewritten.
+    Only the batch is written, as new files in ``table_dir``; the staged files
+    stay as they are, and both are read as one table.
     """
     table = table_dir or storage.new_work_dir(spark, "claim_submissions_appended")
-    if not storage.exists(spark, table):
-        submissions(spark, root).write.mode("append").parquet(table)
     batch(spark, root).write.mode("append").parquet(table)
-    return spark.read.schema(STAGING_SCHEMA).parquet(table).select(*STAGING_COLUMNS)
+    appended = spark.read.schema(STAGING_SCHEMA).parquet(table)
+    return submissions(spark, root).unionByName(appended.select(*STAGING_COLUMNS))
 
 
 def read_parquet_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A landed file is a row ``(path, feed, source_name, landed_date, landed_at,
 content)``; ``content`` is one JSON envelope, possibly pretty-printed over
-many lines, possibly truncated or empty.  Each file is parsed exactly once
-with a fixed schema (no inference pass), and every later step reads the
-parsed struct.
+many lines, possibly truncated or empty.  Files are parsed with a fixed
+schema, without an inference pass, and every later step reads the parsed
+struct.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +19,16 @@ ENVELOPE = "envelope"
 def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:
     """Add the parsed ``envelope`` struct and an ``is_object`` flag.
 
-    ``is_object`` is true when the content parses as one JSON object.  A file
-    with a badly typed field still parses: the fields that read are kept and
-    the mistyped one is NULL.
+    ``is_object`` is true when the whole content is one JSON object; with text
+    or a second object after it, the file is unreadable.  A file with a badly
+    typed field still parses: the fields that read are kept and the mistyped
+    one is NULL.
     """
     env = F.from_json(F.col(content), ENVELOPE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = files.withColumn(ENVELOPE, env)
-    is_object = F.col(ENVELOPE).isNotNull() & (
+    # In brackets, anything but a single JSON value is not a list of one.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(content), F.lit("]"))) == 1
+    is_object = F.col(ENVELOPE).isNotNull() & F.coalesce(alone, F.lit(False)) & (
         F.col(f"{ENVELOPE}.{CORRUPT}").isNull() | F.json_object_keys(F.col(content)).isNotNull()
     )
     return parsed.withColumn("is_object", is_object)
@@ -84,16 +87,6 @@ def for_landed_date(files: DataFrame, landed_date) -> DataFrame:
     return files.where(F.col("landed_date") == F.lit(landed_date).cast("date"))
 
 
-def read_landed_files(spark: SparkSession, path: str, landed_date=None) -> DataFrame:
-    """Read a landed-files table; with ``landed_date`` only that date's files.
-
-    The date predicate reaches the Parquet scan (and prunes partition folders
-    when the raw zone is partitioned by ``landed_date``).
-    """
-    files = spark.read.parquet(path)
-    return files if landed_date is None else for_landed_date(files, landed_date)
-
-
 def read_envelope_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read loose envelope files (one JSON document per file) as landed files.
 

@@ -113,7 +113,7 @@ def decode_xml_documents(routed: DataFrame) -> DataFrame:
     """The v1 XML responses, parsed: adds ``well_formed``, ``xml_claims``,
     ``bad_amount`` and ``xml_failed``.
 
-    Only XML-routed rows reach the parser.  ``bad_amount`` is true when some
+    ``bad_amount`` is true when some
     Claim's first BilledAmount child, spaces trimmed, is empty or not a
     decimal number; a missing one is fine.  Such a document fails whole, as
     does one that is not well-formed.

@@ -72,4 +72,5 @@ def _parse_documents(bodies: pd.Series) -> pd.DataFrame:
 
 def parse_xml(body: Column) -> Column:
     """Parse XML document text to ``struct<well_formed, claims>``."""
-    return _parse_documents(body)
+    # Spark repeats a deterministic parser below joins to filter early.
+    return _parse_documents.asNondeterministic()(body)

@@ -30,20 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session.
-
-    A local-mode session runs on one machine, so when it names no folder a
-    fresh temporary one is set on it; a cluster session must name one.
-    """
+    """The cluster's shared checkpoint folder, as configured on the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="claimflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return str(root).rstrip("/")
@@ -54,19 +44,18 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/claimflow/{job}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed version folders of ``table``, oldest first."""
+def version_folders(spark: SparkSession, table: str) -> list[str]:
+    """All version folders of ``table``, oldest first, those of crashed writes included."""
     jpath, fs = _fs(spark, table)
     if not fs.exists(jpath):
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            names.append(name)
-    return [f"{table.rstrip('/')}/{n}" for n in sorted(names)]
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [f"{table.rstrip('/')}/{n}" for n in sorted(names) if n.startswith("v=")]
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Committed version folders of ``table``, oldest first."""
+    return [v for v in version_folders(spark, table) if exists(spark, f"{v}/_SUCCESS")]
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -77,12 +66,13 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
 def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's next version and return its folder.
 
-    The version name sorts after every existing one, and the write fails
-    rather than replace anything already there.
+    The version name sorts after every existing folder, also one that a
+    crashed write left without a commit, and the write fails rather than
+    replace anything already there.
     """
     spark = df.sparkSession
-    current = latest_version(spark, table)
-    seq = int(current.rsplit("v=", 1)[1]) + 1 if current else 1
+    taken = version_folders(spark, table)
+    seq = int(taken[-1].rsplit("v=", 1)[1]) + 1 if taken else 1
     path = f"{table.rstrip('/')}/v={seq:012d}"
     writer = df.write.mode("errorifexists")
     if partition_by:

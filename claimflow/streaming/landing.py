@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimflow import storage
 from claimflow.operators.paging import PAGE_SIZE, apply_page_stop, landed_pages, page_flags
-from claimflow.plans.responses import LANDED_COLUMNS, landing_rows, write_raw_zone
+from claimflow.plans.responses import LANDED_COLUMNS, landing_rows, read_raw_zone, write_raw_zone
 from claimflow.sources.responses import route
 
 FACT_COLUMNS = [
@@ -43,7 +43,7 @@ def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame,
         candidates = flags if pending_prev is None else pending_prev.unionByName(flags)
         candidates = candidates.dropDuplicates(["response_id"])
         if storage.exists(spark, raw_root):
-            landed = spark.read.parquet(raw_root).select("response_id")
+            landed = read_raw_zone(spark, raw_root).select("response_id")
             candidates = candidates.join(landed, "response_id", "left_anti")
 
         decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
@@ -72,4 +72,4 @@ def run_fetch_landing(spark: SparkSession, responses: DataFrame, sources: DataFr
 
 def landed_page_list(spark: SparkSession, raw_root: str) -> DataFrame:
     """The landed pages of a raw zone, one row per response."""
-    return spark.read.parquet(raw_root).select(*LANDED_COLUMNS)
+    return read_raw_zone(spark, raw_root).select(*LANDED_COLUMNS)
