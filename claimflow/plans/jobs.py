@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from claimflow import storage
 from claimflow.operators.incremental import refresh_current
 from claimflow.operators.normalise import normalise_claims
+from claimflow.operators.paging import PAGE_SIZE
 from claimflow.operators.upsert import upsert
 from claimflow.plans import responses as response_plans
 from claimflow.plans.params import as_date, day_stamp, latest_landed_date, max_timestamp, next_run_stamp
 from claimflow.schemas import CLAIM_COLUMNS, CLAIM_SCHEMA, CURRENT_COLUMNS, CURRENT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
-from claimflow.sources.raw_zone import envelope_field, explode_claims, for_landed_date, parse_envelopes
+from claimflow.sources.raw_zone import envelope_field, explode_claims, for_landed_date, parse_envelopes, read_raw_zone
 from claimflow.sources.tables import as_staging, read_table, table_path
 
 log = logging.getLogger("claimflow")
@@ -176,6 +177,29 @@ def raw_to_current(spark: SparkSession, root: str, landed_date=None, run_ts=None
     return refreshed
 
 
+def normalise_raw_zone(spark: SparkSession, raw: DataFrame, output_root: str, run_ts, columns=CLAIM_COLUMNS) -> DataFrame:
+    """Normalise every date of a raw zone into its own folder and read all of them back."""
+    keep_lineage = columns != CLAIM_COLUMNS
+    days = sorted(r[0] for r in raw.select("landed_date").distinct().collect())
+    paths = [normalise_files(spark, raw, d, output_root, run_ts, keep_lineage)[0] for d in days]
+    none = spark.createDataFrame([], CLAIM_SCHEMA if not keep_lineage else STAGING_SCHEMA).select(*columns)
+    return reduce(DataFrame.unionByName, [read_normalised(spark, p, columns) for p in paths], none)
+
+
+def land_and_normalise(
+    spark: SparkSession, root: str, run_ts=None, work_dir=None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Land captured responses as JSON files and normalise every landed date from them.
+
+    The run stamp defaults to the first four-hourly one after the last capture.
+    """
+    work = work_dir or storage.new_work_dir(spark, "land_and_normalise")
+    response_plans.land_envelopes(spark, root, f"{work}/raw_zone", page_size)
+    if run_ts is None:
+        run_ts = next_run_stamp(max_timestamp((read_table(spark, root, "api_responses"), "fetched_at")))
+    return normalise_raw_zone(spark, read_raw_zone(spark, f"{work}/raw_zone"), f"{work}/normalised", run_ts)
+
+
 def intake_run(spark: SparkSession, root: str, run_ts=None, work_dir=None) -> DataFrame:
     """One scheduled four-hourly run, from captured responses to current claims.
 
@@ -185,16 +209,14 @@ def intake_run(spark: SparkSession, root: str, run_ts=None, work_dir=None) -> Da
     """
     work = work_dir or storage.new_work_dir(spark, "intake_run")
     response_plans.fetch_and_land(spark, root, work_dir=f"{work}/ingest")
-    raw = response_plans.read_raw_zone(spark, f"{work}/ingest/raw_zone")
+    raw = read_raw_zone(spark, f"{work}/ingest/raw_zone")
     staging = as_staging(read_table(spark, root, "claim_submissions"))
     current = read_table(spark, root, "current_claims").select(*CURRENT_COLUMNS)
-    days = sorted(r[0] for r in raw.select("landed_date").distinct().collect())
-    if not days:
+    if raw.isEmpty():
         return current
     if run_ts is None:
         latest = max_timestamp((staging, "_ingested_at"), (current, "_ingested_at"), (raw, "fetched_at"))
         run_ts = next_run_stamp(latest)
-    paths = [normalise_files(spark, raw, d, f"{work}/normalised", run_ts, keep_lineage=True)[0] for d in days]
-    batch = reduce(DataFrame.unionByName, [read_normalised(spark, p, STAGING_COLUMNS) for p in paths])
+    batch = normalise_raw_zone(spark, raw, f"{work}/normalised", run_ts, STAGING_COLUMNS)
     _, refreshed = refresh_tables(spark, batch, staging, current, work)
     return refreshed

@@ -28,12 +28,14 @@ from claimflow.operators.normalise import (
     timestamp_literal,
 )
 from claimflow.plans.params import day_stamp, latest_landed_date
+from claimflow.schemas import KEY
 from claimflow.sources.raw_zone import (
     envelope_claim_count,
     envelope_field,
     envelope_source,
     explode_claims,
     for_landed_date,
+    landed_claims,
     parse_envelopes,
 )
 from claimflow.sources.tables import read_table
@@ -304,3 +306,17 @@ def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return files.where(day > F.col("landed_date")).select(
         "path", "source_name", "landed_date", F.datediff(day, F.col("landed_date")).cast("int").alias("days_late"),
     )
+
+
+def claims_missing_from_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Landed claim ids that staging lacks, and the last date to normalise again.
+
+    Landed claims are counted per id before the join, so a placeholder id
+    that many claims share is one row by then.
+    """
+    claims = keyable(landed_claims(read_table(spark, root, "landed_files"), keep=("landed_date",)))
+    landed = claims.groupBy(resolved_id().alias(KEY)).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_claims"), F.max("landed_date").alias("last_landed_date")
+    )
+    staged = read_table(spark, root, "claim_submissions").select(KEY).distinct()
+    return landed.join(staged, KEY, "left_anti")

@@ -22,7 +22,7 @@ from claimflow.operators.paging import (
     paged,
     run_summary,
 )
-from claimflow.schemas import RAW_ZONE_SCHEMA
+from claimflow.sources.raw_zone import read_raw_zone, write_raw_zone
 from claimflow.sources.responses import (
     CLEARINGHOUSE,
     HOSPITAL_JSON,
@@ -190,37 +190,13 @@ def intake_freshness_sla(spark: SparkSession, root: str, target_seconds: int = 7
 LANDED_COLUMNS = ["response_id", "feed", "source_name", "landed_date", "page", "record_count", "n_claims", "fetched_at"]
 
 
-def landing_rows(pages: DataFrame, landed_at=None) -> DataFrame:
-    """Landed pages in raw-zone shape: path, envelope content and page facts."""
-    stamp = F.current_timestamp() if landed_at is None else timestamp_literal(landed_at)
-    is_ch = F.col("decoder") == CLEARINGHOUSE
+def landing_rows(pages: DataFrame) -> DataFrame:
+    """Landed pages as envelope texts, with the folders they belong in."""
     return landed_pages(pages).select(
-        "response_id", "feed", "source_name",
-        landing_date().alias("landed_date"),
-        F.when(is_ch, F.col("page")).cast("bigint").alias("page"),
-        F.when(is_ch, F.col("n_claims")).cast("bigint").alias("record_count"),
-        F.col("n_claims").cast("int").alias("n_claims"),
-        "fetched_at",
-        landing_path().alias("path"),
-        stamp.alias("landed_at"),
-        envelope_json().alias("content"),
+        "feed", "source_name", landing_date().alias("landed_date"), "response_id", envelope_json().alias("value"),
     )
 
 
-def write_raw_zone(rows: DataFrame, raw_root: str) -> None:
-    """Append landed envelopes to the raw zone, one row per landed page file.
-
-    The raw zone is a Parquet table partitioned by feed, source and landed
-    date.  Appends add new files only; nothing already landed is replaced.
-    """
-    rows.write.mode("append").partitionBy("feed", "source_name", "landed_date").parquet(raw_root)
-
-
-def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The raw zone's landed pages; none when no page has landed yet."""
-    return spark.read.schema(RAW_ZONE_SCHEMA).parquet(raw_root)
-
-
 def land_envelopes(spark: SparkSession, root: str, raw_root: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Land every kept, non-empty, non-failed page in the raw zone and list them."""
     target = raw_root or storage.new_work_dir(spark, "raw_zone")

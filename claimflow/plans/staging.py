@@ -230,6 +230,15 @@ def current_claim_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_claims_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per source system: current claims, billed total and newest ingestion time."""
+    return current(spark, root).groupBy("source_system").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_claims"),
+        F.sum("total_billed_amount_usd").cast("decimal(22,2)").alias("billed_total"),
+        F.max(INGESTED_AT).alias("newest_ingested_at"),
+    )
+
+
 def split_code_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each current claim's diagnosis and procedure codes as arrays."""
     return current(spark, root).select(

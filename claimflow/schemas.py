@@ -103,18 +103,3 @@ SOURCE_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType(), False),
     T.StructField("api_version", T.StringType(), True),
 ])
-
-# The raw zone that landing writes, partitioned by feed, source and date.
-RAW_ZONE_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()),
-    T.StructField("feed", T.StringType()),
-    T.StructField("source_name", T.StringType()),
-    T.StructField("landed_date", T.DateType()),
-    T.StructField("page", T.LongType()),
-    T.StructField("record_count", T.LongType()),
-    T.StructField("n_claims", T.IntegerType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("content", T.StringType()),
-])

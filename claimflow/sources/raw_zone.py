@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.fields import first_present, source_attribution, utc_timestamp
 from claimflow.schemas import CORRUPT, ENVELOPE_TYPE
+from claimflow.storage import exists
 
 ENVELOPE = "envelope"
 
@@ -87,16 +88,38 @@ def for_landed_date(files: DataFrame, landed_date) -> DataFrame:
     return files.where(F.col("landed_date") == F.lit(landed_date).cast("date"))
 
 
-def read_envelope_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read loose envelope files (one JSON document per file) as landed files.
+RAW_FOLDERS = ["feed", "source_name", "landed_date", "response_id"]
+_FILE = "value string, feed string, source_name string, landed_date date, response_id bigint"
+_PAGE_FACTS = "page bigint, record_count bigint, fetched_at string, claims array<string>"
 
-    ``pattern`` is a path or glob such as ``root/*/*/2026/03/02/*.json``.
-    Each file becomes one row with ``path`` and ``content``; documents may
-    span lines.  Splittable JSON Lines are not needed because every file is
-    one page of at most a few hundred claims.
+
+def write_raw_zone(envelopes: DataFrame, raw_root: str) -> None:
+    """Add one JSON file per landed page to the raw zone.
+
+    ``envelopes`` has the columns of ``RAW_FOLDERS`` and the envelope text in
+    ``value``.  Files lie in folders by feed, source, landed date and
+    response.  Every write makes new file names, so nothing landed is replaced.
     """
-    return (
-        spark.read.option("wholetext", True)
-        .text(pattern)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    envelopes.select("value", *RAW_FOLDERS).write.mode("append").partitionBy(*RAW_FOLDERS).text(raw_root)
+
+
+def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The raw zone's JSON files, one row each; none when no page has landed yet.
+
+    Filters on feed, source and landed date choose the folders to read.  The
+    page facts come from the envelope itself: ``page`` and ``record_count``
+    (clearinghouses only), ``n_claims`` and ``fetched_at``.
+    """
+    if any(exists(spark, f"{raw_root}/feed={feed}") for feed in ("provider", "hospital")):
+        files = spark.read.schema(_FILE).option("wholetext", True).text(raw_root)
+        files = files.withColumn("path", F.col("_metadata.file_path"))
+    else:
+        files = spark.createDataFrame([], f"{_FILE}, path string")
+    facts = F.from_json("value", _PAGE_FACTS)
+    return files.select(
+        "response_id", "feed", "source_name", "landed_date",
+        facts["page"].alias("page"), facts["record_count"].alias("record_count"),
+        F.size(facts["claims"]).cast("int").alias("n_claims"),
+        utc_timestamp(facts["fetched_at"]).alias("fetched_at"),
+        "path", F.col("value").alias("content"),
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from claimflow import storage
 from claimflow.operators.paging import PAGE_SIZE, apply_page_stop, landed_pages, page_flags
-from claimflow.plans.responses import LANDED_COLUMNS, landing_rows, read_raw_zone, write_raw_zone
+from claimflow.plans.responses import LANDED_COLUMNS, landing_rows
+from claimflow.sources.raw_zone import read_raw_zone, write_raw_zone
 from claimflow.sources.responses import route
 
 FACT_COLUMNS = [
@@ -42,9 +43,8 @@ def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame,
         pending_prev = storage.read_latest(spark, f"{state_dir}/pending")
         candidates = flags if pending_prev is None else pending_prev.unionByName(flags)
         candidates = candidates.dropDuplicates(["response_id"])
-        if storage.exists(spark, raw_root):
-            landed = read_raw_zone(spark, raw_root).select("response_id")
-            candidates = candidates.join(landed, "response_id", "left_anti")
+        landed = read_raw_zone(spark, raw_root).select("response_id")
+        candidates = candidates.join(landed, "response_id", "left_anti")
 
         decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
         with_decision = candidates.join(decided, "response_id", "inner")
