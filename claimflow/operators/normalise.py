@@ -57,13 +57,13 @@ def keyable(claims: DataFrame) -> DataFrame:
     return claims.where(F.col("claim").isNotNull() & resolved_id().isNotNull())
 
 
-def normalise_claims(claims: DataFrame, run_ts=None, keep_lineage: bool = False) -> DataFrame:
+def normalise_claims(claims: DataFrame, run_ts=None, keep_lineage: bool = False, keep: tuple = ()) -> DataFrame:
     """Normalise exploded claims to the staging columns.
 
     ``claims`` is the output of ``explode_claims``.  ``run_ts`` stamps every
     row as both ``date_submitted`` and ``_ingested_at`` (the current time when
     omitted).  With ``keep_lineage`` the envelope's fetch time is kept as
-    ``_fetched_at``.  JSON null entries and claims without an id are dropped;
+    ``_fetched_at``; the ``keep`` columns come first, unchanged.  JSON null entries and claims without an id are dropped;
     duplicates are kept.
     """
     stamp = F.current_timestamp() if run_ts is None else timestamp_literal(run_ts)
@@ -88,5 +88,5 @@ def normalise_claims(claims: DataFrame, run_ts=None, keep_lineage: bool = False)
     ]
     if keep_lineage:
         cols.append(F.col("fetched_at").alias(FETCHED_AT))
-    out = keyable(claims).select(*cols)
-    return out.select(*(CLAIM_COLUMNS + ([FETCHED_AT] if keep_lineage else [])))
+    out = keyable(claims).select(*keep, *cols)
+    return out.select(*keep, *(CLAIM_COLUMNS + ([FETCHED_AT] if keep_lineage else [])))

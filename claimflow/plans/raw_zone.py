@@ -27,7 +27,7 @@ from claimflow.operators.normalise import (
     resolved_id,
     timestamp_literal,
 )
-from claimflow.plans.params import day_stamp, latest_landed_date
+from claimflow.plans.params import day_stamp, latest_landed_date, max_timestamp, next_run_stamp
 from claimflow.schemas import KEY
 from claimflow.sources.raw_zone import (
     envelope_claim_count,
@@ -135,6 +135,26 @@ def quarantine_missing_ids(spark: SparkSession, root: str, quarantine_dir: str |
     return spark.read.parquet(target).select("path", "position", "reason", "source_system")
 
 
+def reprocess_quarantine(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Normalise claims that landed without an id and have been given one since.
+
+    The latest fix of a path and position counts, ties going to the greatest
+    fix id.  The quarantine itself is only read: claims without a fix stay
+    there.  The run stamp defaults to the first one after the last fix.
+    """
+    fixes = read_table(spark, root, "quarantine_fixes")
+    if run_ts is None:
+        run_ts = next_run_stamp(max_timestamp((fixes, "fixed_at")))
+    latest = fixes.groupBy("path", F.col("position").try_cast("int").alias("position")).agg(
+        F.max_by("claim_submission_id", F.struct("fixed_at", "fix_id")).alias("fixed_id")
+    )
+    unkeyed = _present(_elements(spark, root)).where(resolved_id().isNull())
+    fixed = unkeyed.join(latest, ["path", "position"]).withColumn(
+        "claim", F.col("claim").withField("claim_submission_id", F.col("fixed_id"))
+    )
+    return normalise_operator(fixed, run_ts, keep=("path", "position"))
+
+
 def scan_raw_envelopes(spark: SparkSession, root: str, landed_date=None) -> DataFrame:
     """One landed date's parsable envelopes with their typed header fields."""
     files = landed_files(spark, root)

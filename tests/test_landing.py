@@ -118,3 +118,21 @@ def test_current_claims_by_source(spark, tmp_path):
         "a": (1, None, dt.datetime(2026, 3, 1, 1)),
         None: (1, decimal.Decimal("2.00"), dt.datetime(2026, 3, 1, 4)),
     }
+
+
+def test_quarantined_claims_return_with_their_latest_id(spark, tmp_path):
+    claims = [None, {"claim_type": "dental"}, {"ClaimID": "K"}, {"claim_type": "vision"}, {"claim_type": "medical"}]
+    text = json.dumps({"hospital": "H", "claims": claims})
+    landed = [("a", "hospital", "H", dt.date(2026, 3, 1), DAY, text)]
+    spark.createDataFrame(landed, LANDED_FILE_SCHEMA).write.parquet(f"{tmp_path}/landed_files.parquet")
+    noon = dt.datetime(2026, 3, 2, 12)
+    fixes = [
+        (9, "a", 2, "old", noon - dt.timedelta(hours=1)), (1, "a", 2, "low", noon), (2, "a", 2, "D ", noon),
+        (3, "a", 1, "null entry", noon), (4, "a", 3, "has an id", noon), (5, "b", 2, "no file", noon), (6, "a", 4, "D ", noon),
+    ]
+    columns = "fix_id bigint, path string, position bigint, claim_submission_id string, fixed_at timestamp"
+    spark.createDataFrame(fixes, columns).write.parquet(f"{tmp_path}/quarantine_fixes.parquet")
+    got = raw_zone.reprocess_quarantine(spark, str(tmp_path))
+    rows = got.select("path", "position", "claim_submission_id", "claim_type", "source_system", "_ingested_at").collect()
+    stamp = dt.datetime(2026, 3, 2, 12, 30)
+    assert sorted(map(tuple, rows)) == [("a", 2, "D ", "DENTAL", "H", stamp), ("a", 4, "D ", "VISION", "H", stamp)]
