@@ -3,8 +3,8 @@
 from claimflow.functions.fields import (
     cast_amount,
     first_present,
-    json_number_text,
     parse_service_date,
+    quote_amounts,
     source_attribution,
     standardise_claim_type,
     standardise_network_status,
@@ -15,8 +15,8 @@ from claimflow.functions.codes import short_code_count, split_codes
 __all__ = [
     "cast_amount",
     "first_present",
-    "json_number_text",
     "parse_service_date",
+    "quote_amounts",
     "short_code_count",
     "source_attribution",
     "split_codes",

@@ -73,43 +73,21 @@ def source_attribution(provider: Column, hospital: Column) -> Column:
     return F.coalesce(provider, hospital)
 
 
-# Spark's JSON reader renders a non-string value read as text with Java's
-# double formatting, which switches to E-notation outside [1e-3, 1e7).
-_JAVA_EXPONENT = r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
+# A billed amount sent as a JSON number: its key, then the number itself.
+_AMOUNT_NUMBER = (
+    r'("(?:total_billed_amount_usd|BilledAmount)"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+)
 
 
-def json_number_text(text: Column) -> Column:
-    """Render a JSON number read as text in its shortest plain spelling.
+def quote_amounts(json_text: Column) -> Column:
+    """Put billed amounts that are JSON numbers in quotes.
 
-    Values Spark prints in E-notation are re-spelled the way JSON writers
-    print them: plainly for decimal exponents -4 to 15 (``12345678.9``),
-    otherwise as ``1.5e+20``.  Other text is returned unchanged.
+    Spark's JSON reader respells numbers (``1250.00`` becomes ``1250.0``) but
+    leaves strings alone, so this keeps an amount as it was sent.  Quotes
+    inside a JSON string are escaped, so no text value can match.
     """
-    sign = F.regexp_extract(text, _JAVA_EXPONENT, 1)
-    lead = F.regexp_extract(text, _JAVA_EXPONENT, 2)
-    frac = F.regexp_extract(text, _JAVA_EXPONENT, 3)
-    exp = F.regexp_extract(text, _JAVA_EXPONENT, 4).try_cast("int")
-    frac = F.when(frac == "0", F.lit("")).otherwise(frac)
-    digits = F.concat(lead, frac)
-    n_int = exp + 1
-    int_part = F.rpad(digits, F.greatest(n_int, F.length(digits)), "0").substr(F.lit(1), n_int)
-    frac_part = F.coalesce(F.nullif(digits.substr(n_int + 1, F.length(digits)), F.lit("")), F.lit("0"))
-    plain_large = F.concat(sign, int_part, F.lit("."), frac_part)
-    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    scientific = F.concat(
-        sign,
-        lead,
-        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    return (
-        F.when(~text.rlike(_JAVA_EXPONENT) | text.isNull(), text)
-        .when((exp >= 0) & (exp < 16), plain_large)
-        .when((exp >= -4) & (exp < 0), plain_small)
-        .otherwise(scientific)
-    )
+    return F.regexp_replace(json_text, _AMOUNT_NUMBER, '$1"$2"')
 
 
 _HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"

@@ -9,6 +9,7 @@ for a new key.  An empty table has a NULL mark and admits every row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.upsert import delete_by_key
 from claimflow.operators.versions import latest_per_key
 from claimflow.schemas import CURRENT_COLUMNS, INGESTED_AT, KEY, STAGING_COLUMNS
 
@@ -39,5 +40,5 @@ def refresh_current(staging: DataFrame, current: DataFrame, key: str = KEY) -> D
     """
     new_rows = newer_than_mark(staging.select(*STAGING_COLUMNS), current)
     fresh = latest_per_key(new_rows, key)
-    kept = current.select(*CURRENT_COLUMNS).join(fresh.select(key), on=key, how="left_anti")
+    kept = delete_by_key(current.select(*CURRENT_COLUMNS), new_rows, key)
     return kept.unionByName(fresh.select(*CURRENT_COLUMNS))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from claimflow.functions.fields import (
     cast_amount,
     first_present,
-    json_number_text,
     parse_service_date,
     source_attribution,
     standardise_claim_type,
@@ -44,8 +43,8 @@ def raw_service_date() -> Column:
 
 
 def raw_amount() -> Column:
-    """The resolved billed amount as text; JSON numbers keep their plain spelling."""
-    return json_number_text(first_present(F.col("claim.total_billed_amount_usd"), F.col("claim.BilledAmount")))
+    """The resolved billed amount as text, spelled as it was sent."""
+    return first_present(F.col("claim.total_billed_amount_usd"), F.col("claim.BilledAmount"))
 
 
 def resolved_id() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.schemas import KEY
-from claimflow.sources.tables import as_staging
+from claimflow.sources.tables import as_staging, broadcast_if_small
 
 
 # Claim ids are short, so this many take a few dozen megabytes.
@@ -29,9 +29,7 @@ def delete_by_key(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFr
     them go to every executor and the target stays where it is; more are
     joined by a shuffle.
     """
-    keys = batch_keys(batch, key)
-    if keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_small(batch_keys(batch, key), BROADCAST_KEYS)
     return target.join(keys, on=key, how="left_anti")
 
 

@@ -38,7 +38,11 @@ from claimflow.sources.raw_zone import (
     landed_claims,
     parse_envelopes,
 )
-from claimflow.sources.tables import read_table
+from claimflow.sources.tables import broadcast_if_small, read_table
+
+
+# Digests take 64 bytes each, so this many take a few dozen megabytes.
+REPEATED_DIGESTS = 200_000
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -308,6 +312,8 @@ def duplicate_landed_pages(spark: SparkSession, root: str) -> DataFrame:
         digested.groupBy("_digest", "_bytes").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
         .select("_digest", "_bytes")
     )
+    # With few repeats, the texts stay where they are until only candidates are left.
+    repeated = broadcast_if_small(repeated, REPEATED_DIGESTS)
     candidates = digested.join(repeated, ["_digest", "_bytes"], "left_semi")
     groups = candidates.groupBy("_digest", "_bytes", "content").agg(
         F.min("path").alias("first_path"), F.count(F.lit(1)).cast("bigint").alias("n_files"),

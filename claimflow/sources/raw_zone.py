@@ -10,7 +10,7 @@ struct.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions.fields import first_present, source_attribution, utc_timestamp
+from claimflow.functions.fields import first_present, quote_amounts, source_attribution, utc_timestamp
 from claimflow.schemas import CORRUPT, ENVELOPE_TYPE
 from claimflow.storage import exists
 
@@ -25,12 +25,13 @@ def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:
     typed field still parses: the fields that read are kept and the mistyped
     one is NULL.
     """
-    env = F.from_json(F.col(content), ENVELOPE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    text = quote_amounts(F.col(content))
+    env = F.from_json(text, ENVELOPE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = files.withColumn(ENVELOPE, env)
     # In brackets, anything but a single JSON value is not a list of one.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col(content), F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = F.col(ENVELOPE).isNotNull() & F.coalesce(alone, F.lit(False)) & (
-        F.col(f"{ENVELOPE}.{CORRUPT}").isNull() | F.json_object_keys(F.col(content)).isNotNull()
+        F.col(f"{ENVELOPE}.{CORRUPT}").isNull() | F.json_object_keys(text).isNotNull()
     )
     return parsed.withColumn("is_object", is_object)
 
@@ -59,14 +60,15 @@ def explode_claims(parsed: DataFrame, keep: tuple = ("path",)) -> DataFrame:
     null entry.  Unparsable files and empty, null or absent arrays give no
     rows.  Runs inside one stage: no shuffle.
     """
+    # A filter on is_object would be moved below the parse and repeat it.
+    claims = F.when(F.col("is_object"), envelope_field("claims"))
     return (
-        parsed.where(F.col("is_object"))
-        .select(
+        parsed.select(
             *keep,
             envelope_field("provider").alias("provider"),
             envelope_field("hospital").alias("hospital"),
             utc_timestamp(envelope_field("fetched_at")).alias("fetched_at"),
-            F.posexplode(envelope_field("claims")).alias("_pos", "claim"),
+            F.posexplode(claims).alias("_pos", "claim"),
         )
         .withColumn("position", (F.col("_pos") + 1).cast("int"))
         .drop("_pos")

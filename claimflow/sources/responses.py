@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.schemas import CORRUPT, RAW_CLAIM_TYPE
+from claimflow.sources.tables import broadcast_if_small
 from claimflow.sources.xml_documents import parse_xml
 
 CLEARINGHOUSE = "clearinghouse_json"
@@ -33,7 +34,7 @@ def decoder() -> Column:
 def sized_registry(sources: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
     """The registry, marked for broadcast when its row count is within bound."""
     small = sources.select("source_name", "feed", "api_version")
-    return F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+    return broadcast_if_small(small, max_rows)
 
 
 def route(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -101,9 +102,10 @@ def decode_json_pages(routed: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 def page_entries(decoded: DataFrame, keep: tuple = ()) -> DataFrame:
     """One row per list entry of decoded JSON pages, JSON nulls included."""
+    # A filter on is_object would be moved below the parse and repeat it.
+    claims = F.when(F.col("is_object"), F.col("claims"))
     return (
-        decoded.where(F.col("is_object"))
-        .select(*keep, F.posexplode("claims").alias("_pos", "claim"))
+        decoded.select(*keep, F.posexplode(claims).alias("_pos", "claim"))
         .withColumn("position", (F.col("_pos") + 1).cast("int"))
         .drop("_pos")
     )

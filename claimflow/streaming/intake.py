@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimflow import storage
 from claimflow.operators.incremental import refresh_current
 from claimflow.operators.normalise import normalise_claims
-from claimflow.operators.upsert import upsert
+from claimflow.operators.upsert import BROADCAST_KEYS, delete_by_key, upsert
 from claimflow.operators.versions import latest_per_key
 from claimflow.plans.params import next_run_stamp
 from claimflow.schemas import (
@@ -32,7 +32,7 @@ from claimflow.schemas import (
     STAGING_SCHEMA,
 )
 from claimflow.sources.raw_zone import explode_claims, parse_envelopes
-from claimflow.sources.tables import as_staging
+from claimflow.sources.tables import as_staging, broadcast_if_small
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -91,12 +91,16 @@ def stamped_by_landing(files: DataFrame, base: _dt.datetime) -> DataFrame:
 
     The batch stamp is ``base``; files landed later in the batch get a stamp
     later by one microsecond per distinct landing time, so a claim from a
-    later-landed file wins over the same key from an earlier one.  Only the
-    batch's distinct landing times (eight bytes per file) are ranked; the
-    rank is joined back to the files.
+    later-landed file wins over the same key from an earlier one.  The batch's
+    distinct landing times are ranked within their hour, after the count of
+    all earlier hours, so no task ranks the times of a whole first run.
     """
-    times = files.select("landed_at").distinct()
-    ranks = times.withColumn("_rank", F.row_number().over(Window.orderBy("landed_at")) - 1)
+    times = files.select("landed_at", F.date_trunc("hour", "landed_at").alias("hour")).distinct()
+    hours = times.groupBy("hour").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("hour").orderBy("landed_at"))
+    ranks = times.withColumn("place", place).join(hours.select("hour", before.alias("before")), "hour")
+    ranks = ranks.select("landed_at", (F.col("before") + F.col("place") - 1).alias("_rank"))
     ranked = files.select("path", "landed_at", "content").join(ranks, "landed_at")
     claims = explode_claims(parse_envelopes(ranked), keep=("_rank",))
     stamp = F.timestamp_micros(F.lit(_micros(base)) + F.col("_rank"))
@@ -202,10 +206,10 @@ def merge_latest(current: DataFrame, rows: DataFrame) -> DataFrame:
     Idempotent: merging the same rows again changes nothing.
     """
     fresh = as_staging(rows)
-    keys = fresh.select(KEY).distinct()
+    keys = broadcast_if_small(fresh.select(KEY).distinct(), BROADCAST_KEYS)
     touched = current.select(*STAGING_COLUMNS).join(keys, KEY, "left_semi")
     merged = latest_per_key(touched.unionByName(fresh))
-    kept = current.select(*CURRENT_COLUMNS).join(keys, KEY, "left_anti")
+    kept = delete_by_key(current.select(*CURRENT_COLUMNS), fresh)
     return kept.unionByName(merged.select(*CURRENT_COLUMNS))
 
 

@@ -8,6 +8,9 @@ whose decision still waits for an earlier page.  A page is decided once
 every earlier page of its fetch has arrived (or an earlier page already
 stopped the fetch); decided pages land or are dropped, undecided ones wait.
 
+A page whose earlier page never arrives is landed by ``land_waiting_pages``,
+called once no more pages of the waiting fetches are expected.
+
 Each micro-batch republishes both state tables as new versions and lands
 only pages whose response id is not yet in the raw zone, so a replayed
 batch lands nothing twice.
@@ -55,6 +58,19 @@ def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame,
         flags.unpersist()
 
 
+def land_waiting_pages(spark: SparkSession, state_dir: str, raw_root: str) -> None:
+    """Decide the pages that still wait from the pages that have arrived, and land those kept."""
+    waiting = storage.read_latest(spark, f"{state_dir}/pending")
+    if waiting is None:
+        return
+    landed = read_raw_zone(spark, raw_root).select("response_id")
+    seen = storage.read_latest(spark, f"{state_dir}/seen")
+    decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
+    pages = waiting.join(landed, "response_id", "left_anti").join(decided, "response_id")
+    write_raw_zone(landing_rows(landed_pages(pages)), raw_root)
+    storage.publish(waiting.limit(0), f"{state_dir}/pending")
+
+
 def run_fetch_landing(spark: SparkSession, responses: DataFrame, sources: DataFrame, raw_root: str,
                       checkpoint_dir: str, page_size: int = PAGE_SIZE, available_now: bool = True):
     """Land a stream of captured responses in the raw zone, page-stop rule applied."""

@@ -12,7 +12,8 @@ import pytest
 from claimflow.plans import jobs, raw_zone, responses, staging
 from claimflow.schemas import CURRENT_SCHEMA, LANDED_FILE_SCHEMA, RESPONSE_SCHEMA, SOURCE_SCHEMA, STAGING_SCHEMA
 from claimflow.sources.raw_zone import read_raw_zone
-from claimflow.streaming.landing import land_micro_batch
+from claimflow.streaming.landing import land_micro_batch, land_waiting_pages
+from tests.conftest import bag
 
 DAY = dt.datetime(2026, 3, 1, 23, 50, 0, 120)
 
@@ -89,6 +90,18 @@ def test_a_page_that_arrives_before_the_first_one_waits(spark, tmp_path):
         assert sorted(r[0] for r in read_raw_zone(spark, raw).select("response_id").collect()) == landed
 
 
+def test_a_page_whose_first_page_never_comes_lands_at_the_end(spark, tmp_path):
+    root = tables(spark, tmp_path / "in", ROWS[1:])
+    arrived, sources = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("api_responses", "claim_sources"))
+    state, raw = str(tmp_path / "state"), str(tmp_path / "raw")
+    land_micro_batch(spark, arrived, sources, state, raw, page_size=2)
+    for _ in range(2):
+        land_waiting_pages(spark, state, raw)
+    want = responses.fetch_and_land(spark, root, page_size=2)
+    assert bag(read_raw_zone(spark, raw).select(want.columns).collect()) == bag(want.collect())
+    assert want.where("response_id = 2").count() == 1
+
+
 def test_landed_claims_that_staging_lacks(spark, tmp_path):
     def file(name, day, *ids):
         claims = [None, {"claim_type": "RX"}, *({"claim_submission_id": i} for i in ids)]

@@ -10,10 +10,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.functions import cast_amount, json_number_text, parse_service_date, short_code_count, split_codes
+from claimflow.functions import cast_amount, parse_service_date, short_code_count, split_codes
 from claimflow.functions.fields import standardise_claim_type, standardise_network_status
 from claimflow.operators.incremental import refresh_current
-from claimflow.operators.normalise import normalise_claims
+from claimflow.operators.normalise import normalise_claims, raw_amount
 from claimflow.operators.paging import paged, run_summary
 from claimflow.operators.upsert import upsert
 from claimflow.operators.versions import latest_per_key
@@ -55,10 +55,19 @@ def test_amount_rules(spark):
                    Decimal("9999999999.99"), None, None, None, None, None, None, None, None]
 
 
-def test_json_number_text(spark):
-    values = ["1.23456789015E10", "1.0E7", "1.0E-4", "1.2345678901234567E19", "1.0E20", "407.84", "abc", None]
-    got = one_col(spark, values, json_number_text)
-    assert got == ["12345678901.5", "10000000.0", "0.0001", "1.2345678901234567e+19", "1e+20", "407.84", "abc", None]
+def test_amounts_keep_the_text_they_were_sent_with(spark):
+    # Made-up amounts, as JSON: numbers, strings and values that are neither.
+    sent = ["1250.00", "1e3", "12345678.90", "-0.10", '"1.5E3"', '"1,250.00"', "null", "0." + "1" * 1500, '"a \\"BilledAmount\\": 7.00, b"']
+    claims = ", ".join('{"ClaimID": "K", "BilledAmount" : %s }' % v for v in sent)
+    files = landed(spark, ['{"provider": "A", "claims": [%s]}' % claims])
+    got = [r[0] for r in explode_claims(parse_envelopes(files)).orderBy("position").select(raw_amount()).collect()]
+    assert got == ["1250.00", "1e3", "12345678.90", "-0.10", "1.5E3", "1,250.00", None, "0." + "1" * 1500, 'a "BilledAmount": 7.00, b']
+
+
+def test_claims_are_parsed_once(spark):
+    files = landed(spark, ['{"provider": "A", "claims": [{"ClaimID": "K"}]}', "{", ""])
+    plan = normalise_claims(explode_claims(parse_envelopes(files)))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
 
 
 def test_code_lists(spark):
