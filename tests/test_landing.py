@@ -12,6 +12,7 @@ import pytest
 from claimflow.plans import jobs, raw_zone, responses, staging
 from claimflow.schemas import CURRENT_SCHEMA, LANDED_FILE_SCHEMA, RESPONSE_SCHEMA, SOURCE_SCHEMA, STAGING_SCHEMA
 from claimflow.sources.raw_zone import read_raw_zone
+from claimflow.streaming.intake import stamped_by_landing
 from claimflow.streaming.landing import land_micro_batch, land_waiting_pages
 from tests.conftest import bag
 
@@ -102,6 +103,14 @@ def test_a_page_whose_first_page_never_comes_lands_at_the_end(spark, tmp_path):
     assert want.where("response_id = 2").count() == 1
 
 
+def test_stamps_of_a_micro_batch_follow_the_landing_times(spark):
+    times = [DAY + dt.timedelta(minutes=m) for m in (0, 5, 20, 20, 200)]
+    rows = [(str(i), "hospital", "H", t.date(), t, '{"hospital": "H", "claims": [{"ClaimID": "%d"}]}' % i) for i, t in enumerate(times)]
+    base = dt.datetime(2026, 3, 2, 4, 30, tzinfo=dt.timezone.utc)
+    got = stamped_by_landing(spark.createDataFrame(rows, LANDED_FILE_SCHEMA), base).collect()
+    assert {r.claim_submission_id: r._ingested_at.microsecond for r in got} == {"0": 0, "1": 1, "2": 2, "3": 2, "4": 3}
+
+
 def test_landed_claims_that_staging_lacks(spark, tmp_path):
     def file(name, day, *ids):
         claims = [None, {"claim_type": "RX"}, *({"claim_submission_id": i} for i in ids)]
