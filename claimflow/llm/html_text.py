@@ -22,6 +22,8 @@ UNKNOWN_TAG = -1.0
 TAG_SCALE = 10.0
 # A head start for text that the page itself marks as its article.
 MARKED_ARTICLE = 1e9
+# Elements nested deeper than this are not followed one by one.
+MAX_DEPTH = 512
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|select|svg)\b.*?(?:</\1\s*>|\Z)"
@@ -30,12 +32,32 @@ _TOKEN = re.compile(
 )
 # Elements inside a line of text; all others begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-# Elements, and names in class or id, that never hold the article's own text.
+# Elements, and whole names in class, id or role, that never hold the article's own text.
 _ASIDE = set("nav aside footer form button dialog menu iframe".split())
-_ASIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo\w*|related|share|sidebar|social|sponsor\w*)\b""",
+_ASIDE_NAME = re.compile(
+    r"ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav|navbar|navigation|newsletter|notice|promo|promos|promoted"
+    r"|promotions?|related|share|sidebar|social|sponsor\w*",
     re.I,
 )
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+_EMPTY_TAG = re.compile(r"""(?:^|["'\s]|(?:^|\s)[^\s"'=]+)/\Z""")
+
+# Elements without an end tag.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Start tags that end an open paragraph.
+_ENDS_PARAGRAPH = _HEADINGS | set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header "
+    "hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Start tags that end an open element of the same group.
+_GROUPS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"tbody", "thead", "tfoot"}]
+_ENDS_LIKE = {name: group for group in _GROUPS for name in group}
+# Open elements that keep what surrounds them from being ended by a tag inside.
+_BOUNDS = set("table td th caption object button".split())
+_OWN_BOUNDS = {"li": _BOUNDS | {"ul", "ol", "menu"}, "dt": _BOUNDS | {"dl"}, "dd": _BOUNDS | {"dl"}} | dict.fromkeys(
+    "table caption td th tr tbody thead tfoot".split(), {"table"}
+)
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -62,6 +84,57 @@ def _kinds(tokens: list[tuple[str, str, str]]) -> list[str]:
     return out
 
 
+def _is_aside(name: str, attributes: str) -> bool:
+    return name in _ASIDE or any(
+        key.lower() in ("class", "id", "role") and any(map(_ASIDE_NAME.fullmatch, value.strip("\"'").split()))
+        for key, value in _ATTRIBUTE.findall(attributes)
+    )
+
+
+def _end(elements: list[tuple[str, int, int, bool]], names: set[str], bounds: set[str], inline: bool = False) -> None:
+    """End the innermost open element of these names, with all that is open in it, if no bound stands between."""
+    for at in range(len(elements) - 1, -1, -1):
+        name, _, _, article = elements[at]
+        if name in names:
+            del elements[at:]
+            return
+        if name in bounds or (inline and name not in _INLINE) or (article and not names & {"article", "main"}):
+            return
+
+
+def _places(tokens: list[tuple[str, str, str]]) -> list[tuple[int, int]]:
+    """For each token, which tags opened the outermost marked article and the innermost aside around it; -1 for none.
+
+    Tags that HTML lets authors leave out are supplied.  Only its own end tag
+    or that of an article around it ends a marked article, so a stray end tag
+    costs no text.  An article inside an aside is marked only if no other is.
+    """
+    out, elements, hidden, shown = [], [], set(), False
+    for i, (mark, name, attributes) in enumerate(tokens):
+        if mark.startswith("/"):
+            names = _HEADINGS if name in _HEADINGS else {name}
+            _end(elements, names, set() if name in ("article", "main") else _OWN_BOUNDS.get(name, _BOUNDS), name in _INLINE)
+        elif name:
+            if name in _ENDS_LIKE:
+                _end(elements, _ENDS_LIKE[name], _OWN_BOUNDS[name])
+            if name in _ENDS_PARAGRAPH:
+                _end(elements, {"p"}, _BOUNDS)
+            if name not in _VOID and name not in ("html", "body") and not _EMPTY_TAG.search(attributes):
+                _, article, aside, _ = elements[-1] if elements else ("", -1, -1, False)
+                opens_aside = _is_aside(name, attributes)
+                marked = name in ("article", "main") and not opens_aside and (article < 0 or aside < article)
+                inside = aside >= 0 and tokens[aside][1] != "form"
+                if marked and article < 0:
+                    article = i
+                    shown = shown or not inside
+                    if inside:
+                        hidden.add(i)
+                if len(elements) < MAX_DEPTH or marked or (opens_aside and aside <= article):
+                    elements.append((name, article, i if opens_aside else aside, marked and not inside))
+        out.append(elements[-1][1:3] if elements else (-1, -1))
+    return [(-1 if article in hidden else article, aside) for article, aside in out] if shown else out
+
+
 def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each kind of tag stands inside and outside a marked article."""
     for batch in batches:
@@ -102,7 +175,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     tokens = list(page_tokens(page or ""))
     best, low, high, total, start, marked = 0.0, 0, 0, 0.0, 0, False
     for i, ((mark, name, text), kind) in enumerate(zip(tokens, _kinds(tokens), strict=True)):
-        if name in ("article", "main") and not _ASIDE_NAMES.search(text):
+        if name in ("article", "main") and not _is_aside(name, text):
             # Where a page marks its article, the run begins and ends there, and tags inside are free.
             marked = not mark.startswith("/")
             total, start = (MARKED_ARTICLE, i) if marked else (0.0, i + 1)
@@ -112,22 +185,17 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
             total += (0 if marked else scores.get(kind, UNKNOWN_TAG)) if name else WORD_SCORE * len(text.split())
         if total > best:
             best, low, high = total, start, i + 1
-    blocks, block, skipped, depth = [], [], "", 0
-    for mark, name, text in tokens[low:high]:
-        if skipped:
-            if name == skipped:
-                depth += -1 if mark.startswith("/") else 1
-                skipped = skipped if depth else ""
-            continue
-        if not name:
+    blocks, block = [], []
+    for (_, name, text), (_, aside) in zip(tokens[low:high], _places(tokens)[low:high], strict=True):
+        # An aside counts if it opened within the article.
+        left_out = aside >= low
+        if not left_out and not name:
             block.append(text)
-        elif name == "br":
+        elif not left_out and name == "br":
             block.append(" ")
-        elif name not in _INLINE or _ASIDE_NAMES.search(text):
+        elif left_out or name not in _INLINE:
             blocks.append("".join(block))
             block = []
-            if not mark.startswith("/") and not text.endswith("/") and (name in _ASIDE or _ASIDE_NAMES.search(text)):
-                skipped, depth = name, 1
     blocks.append("".join(block))
     clean = (" ".join(html.unescape(b).split()) for b in blocks)
     return "\n".join(b for b in clean if b)

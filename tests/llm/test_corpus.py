@@ -180,6 +180,16 @@ def test_main_text(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>a<img class="banner" src=x> b<hr id="share"><p>c</article>', "a b\nc"),
+    ("<article><p class=notice>ad<p>a<ul><li class=ad>ad<li>b</ul>c</article>", "a\nb\nc"),
+    ("<article><ul><li class=ad>ad</ul>a<div><span class=share>ad</div>b</article>", "a\nb"),
+    ('<article><div class="entry no-sidebar" data-id="share">a</div></article>', "a"),
+])
+def test_asides_end_where_their_element_ends(page, text):
+    assert html_text.main_text(page, {}) == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "é\r\n\r\n" + "x" * 200
     pages = spark.createDataFrame([(3, "u3", body), (1, "u\n1", body), (2, None, "small"), (4, "u4", "small"), (5, "u5", None)], "page_id int, url string, html string")
