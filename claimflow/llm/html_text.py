@@ -20,8 +20,6 @@ SAMPLE_PAGES = 2000
 WORD_SCORE = 1.0
 UNKNOWN_TAG = -1.0
 TAG_SCALE = 10.0
-# A head start for text that the page itself marks as its article.
-MARKED_ARTICLE = 1e9
 # Elements nested deeper than this are not followed one by one.
 MAX_DEPTH = 512
 
@@ -141,12 +139,9 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page in batch["html"].to_pylist():
             tokens = list(page_tokens(page))
-            inside = False
-            for (mark, name, _), kind in zip(tokens, _kinds(tokens), strict=True):
-                if name in ("article", "main"):
-                    inside = not mark.startswith("/")
-                elif name:
-                    rows.append((kind, int(inside), int(not inside)))
+            for (_, name, _), kind, (article, _) in zip(tokens, _kinds(tokens), _places(tokens), strict=True):
+                if name and name not in ("article", "main"):
+                    rows.append((kind, int(article >= 0), int(article < 0)))
         columns = list(zip(*rows, strict=True)) or [[], [], []]
         kinds = [pa.string(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
@@ -170,25 +165,32 @@ def learn_tag_scores(pages: DataFrame, body: str = "html", sample_pages: int = S
     return {r["kind"]: min(-0.1, TAG_SCALE * float(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5)))) for r in counts}
 
 
-def main_text(page: str | None, scores: dict[str, float]) -> str:
-    """The article's blocks, joined by line breaks; empty if there is none."""
-    tokens = list(page_tokens(page or ""))
-    best, low, high, total, start, marked = 0.0, 0, 0, 0.0, 0, False
-    for i, ((mark, name, text), kind) in enumerate(zip(tokens, _kinds(tokens), strict=True)):
-        if name in ("article", "main") and not _is_aside(name, text):
-            # Where a page marks its article, the run begins and ends there, and tags inside are free.
-            marked = not mark.startswith("/")
-            total, start = (MARKED_ARTICLE, i) if marked else (0.0, i + 1)
-        elif total <= 0:
+def _best_run(tokens: list[tuple[str, str, str]], scores: dict[str, float]) -> tuple[int, int]:
+    """Start and end of the run of tokens with the highest sum."""
+    best, low, high, total, start = 0.0, 0, 0, 0.0, 0
+    for i, ((_, name, text), kind) in enumerate(zip(tokens, _kinds(tokens), strict=True)):
+        if total <= 0:
             total, start = 0.0, i
         if name not in ("article", "main"):
-            total += (0 if marked else scores.get(kind, UNKNOWN_TAG)) if name else WORD_SCORE * len(text.split())
+            total += scores.get(kind, UNKNOWN_TAG) if name else WORD_SCORE * len(text.split())
         if total > best:
             best, low, high = total, start, i + 1
+    return low, high
+
+
+def main_text(page: str | None, scores: dict[str, float]) -> str:
+    """The article's blocks, joined by line breaks; empty if there is none.
+
+    Where a page marks its article, all marked parts are the article.
+    """
+    tokens = list(page_tokens(page or ""))
+    places = _places(tokens)
+    marked = any(article >= 0 for article, _ in places)
+    low, high = (0, len(tokens)) if marked else _best_run(tokens, scores)
     blocks, block = [], []
-    for (_, name, text), (_, aside) in zip(tokens[low:high], _places(tokens)[low:high], strict=True):
+    for (_, name, text), (article, aside) in zip(tokens[low:high], places[low:high], strict=True):
         # An aside counts if it opened within the article.
-        left_out = aside >= low
+        left_out = (article < 0 or aside > article) if marked else aside >= low
         if not left_out and not name:
             block.append(text)
         elif not left_out and name == "br":

@@ -190,6 +190,16 @@ def test_asides_end_where_their_element_ends(page, text):
     assert html_text.main_text(page, {}) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<main><p>a b</p><article>card</article><p>c d e</p></main>footer", "a b\ncard\nc d e"),
+    ("<article>a</article><nav>menu</nav>between<article>b c</article>", "a\nb c"),
+    ("<div class=related><article>card</article></div><article>a</article>", "a"),
+    ("<div><article><p>a</p></div>b</article></div>footer", "a\nb"),
+])
+def test_all_marked_parts_of_a_page_are_its_article(page, text):
+    assert html_text.main_text(page, {}) == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "é\r\n\r\n" + "x" * 200
     pages = spark.createDataFrame([(3, "u3", body), (1, "u\n1", body), (2, None, "small"), (4, "u4", "small"), (5, "u5", None)], "page_id int, url string, html string")
