@@ -119,9 +119,15 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+def page_document(url: Column) -> Column:
+    """The id of the document that a page shows: the number that ends its URL's path, else NULL."""
+    return F.regexp_extract(url_rules.url_path(url), r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long")
+
+
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Which pages to block or allow by their URL."""
+    """Which pages to block or allow by their URL, learned from the labels of the documents they show."""
     labels = read_table(spark, tables, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
     )
-    return url_rules.judge_urls(read_table(spark, tables, "pages"), labels, URL_RULES)
+    pages = read_table(spark, tables, "pages").select("page_id", "url", page_document(F.col("url")).alias("doc_id"))
+    return url_rules.judge_urls(pages, labels, URL_RULES, labelled_by="doc_id")

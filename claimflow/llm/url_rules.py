@@ -53,15 +53,20 @@ def mine_bad_words(labelled: DataFrame, support: float = MIN_SUPPORT, confidence
     return rules.where((F.col("consequent")[0] == _BAD) & (F.col("lift") >= MIN_LIFT)).select("antecedent", "confidence")
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, labels: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url",
+    labelled_by: str | None = None,
+) -> DataFrame:
     """``key``, ``host``, ``path``, the given ``rule`` that fits and the ``verdict`` of every page.
 
-    ``labels`` has ``key`` and a boolean ``bad``; pages without a label teach
+    ``labels`` has a boolean ``bad`` and the column ``labelled_by`` of
+    ``pages``, which is ``key`` by default; pages without a label teach
     nothing.  A NULL URL has neither host nor path and is allowed.
     """
-    parsed = pages.select(F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    subject = F.col(labelled_by or key).alias("_subject")
+    parsed = pages.select(F.col(key), subject, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     parsed = parsed.withColumns({"rule": given_rule(F.col("host"), F.col("path"), rules), "words": url_words(F.col("host"), F.col("path"))})
-    labelled = parsed.join(labels.where("bad IS NOT NULL").select(key, "bad"), key).select("words", "bad")
+    labelled = parsed.join(labels.where("bad IS NOT NULL").select(subject, "bad"), "_subject").select("words", "bad")
     mined = mine_bad_words(labelled).withColumn("id", F.xxhash64(F.array_sort("antecedent")))
     frequency = labelled.select(F.explode("words").alias("word")).groupBy("word").count()
     index = (

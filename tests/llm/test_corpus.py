@@ -20,6 +20,7 @@ from claimflow.llm import (
     language_id,
     line_frequency,
     packing,
+    queries,
     secret_scan,
     substring_dedup,
     url_rules,
@@ -222,3 +223,14 @@ def test_url_rules(spark):
     assert out[200] == ("a.example.net", "/en/x", "example.net/en/", "allow") and out[204][2:] == ("net/", "block")
     assert out[201] == ("b.net", "", None, "allow") and out[202] == out[203] == ("", "", None, "allow")
     assert out[129][3] == "block" and out[7][3] == "allow"
+
+
+def test_url_rules_learn_from_the_document_that_a_page_shows(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    hosts = [f"good{i % 5}.org" if i < 60 else f"x{i}.bets.org" for i in range(90)]
+    pages = [(i, f"http://{host}/en/{89 - i}{ends[i % 5]}", "") for i, host in enumerate(hosts)]
+    labels = [(89 - i, 1, int(i >= 60)) for i in range(85)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    out = queries.page_url_verdicts(spark, str(tmp_path)).collect()
+    assert {r.page_id for r in out if r.verdict == "block"} == set(range(60, 90))
