@@ -16,17 +16,19 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-# Parts that mean something only together.
+# Parts that mean something only together.  Labels may end a longer name, as in DB_PASS or dbUser.
+# Values of eight characters or more after the labels of ASSIGN are secrets by themselves.
 WEAK_SECRET = (
-    r"""(?i:\b(?:pass|pwd|passphrase|credential|private_?key))["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}"""
-    r"""|(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"""
+    r"""(?i:pass|pwd|passphrase|credential|private_?key|secret_?access_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}"""
+    r"""|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,7}(?![A-Za-z0-9+/_.=-])"""
+    r"""|(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"""
 )
 IDENTIFIER = (
-    r"""(?i:\b(?:user|username|login|account|client_?id|access_?key(?:_?id)?))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,}"""
+    r"""(?i:user|username|login|account|client_?id|(?<!secret)(?<!secret_)access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,}"""
     rf"|{ACCESS}"
 )
 ENDPOINT = (
-    r"""(?i:\b(?:host|hostname|endpoint|server))["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:/_-]{4,}"""
+    r"""(?i:host|hostname|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:/_-]{4,}"""
     r"""|\b(?:postgres|postgresql|mysql|mongodb|redis|amqp|amqps|ftp|sftp|s3)://[^\s"'<>]+"""
 )
 # Parts at most this many code points apart belong to one credential.

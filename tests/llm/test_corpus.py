@@ -127,6 +127,24 @@ def test_secrets_and_linked_parts(spark):
     assert {r.text for r in clean if r.doc_id == 5} == {None}
 
 
+def test_secrets_with_prefixed_labels_and_short_values(spark):
+    # All credentials are made up for the test.
+    key = "Ab1/" * 10
+    secrets = {
+        f"AWS_ACCESS_KEY_ID=AKIA{'Q' * 16}\nAWS_": f"SECRET_ACCESS_KEY={key}",
+        f"AKIA{'Q' * 16} x=": key,
+        "DB_USER=maria\nDB_": "PASS=hunter2",
+        "DB_HOST=db.example.org\nDB_": "PASS=hunter2",
+        "user=maria host=db.example.org ": "password=hunter2",
+        "dbUser: maria, db": "Pwd: hunter22",
+    }
+    alone = [f"AWS_SECRET_ACCESS_KEY={key}", "DB_PASS=hunter2", "password=hunter2"]
+    rows = list(enumerate([a + b for a, b in secrets.items()] + alone))
+    out = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.linked_secrets] for r in out}
+    assert found == dict(enumerate([[s] for s in secrets.values()] + [[]] * len(alone)))
+
+
 def test_quality_measures_and_lines_that_a_host_repeats(spark, documents, texts, empty):
     menu = passage(9, 60)
     rows = [(i, f"{menu}\n{passage(100 + i, 20)}", "a", "", "") for i in range(30)] + [(99, menu, "b", "", "")]
