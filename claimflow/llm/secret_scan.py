@@ -83,7 +83,8 @@ def linked_secrets(documents: DataFrame, key: str, text: str, scope: int = SCOPE
     """Weak secrets with an identifier or endpoint in scope: ``text_key`` columns and ``linked`` spans.
 
     Parts meet in stretches of ``scope`` code points, so a join group never
-    outgrows a stretch, however long the text or often its parts.
+    outgrows a stretch, however long the text or often its parts.  A part
+    lies in every stretch from its start to its end.
     """
     body = F.col("_text")
     parts = (
@@ -96,20 +97,22 @@ def linked_secrets(documents: DataFrame, key: str, text: str, scope: int = SCOPE
             F.concat(_spans(body, IDENTIFIER, 0), _spans(body, ENDPOINT, 0)).alias("partners"),
         )
     )
-    stretch = F.floor(F.col("part.start") / scope)
-    secrets = parts.select(*KEY, F.explode("secrets").alias("part")).distinct().withColumn("stretch", stretch)
+    first, last = F.floor(F.col("part.start") / scope), F.floor(F.col("part.end") / scope)
+    secrets = parts.select(*KEY, F.explode("secrets").alias("part")).distinct().select(
+        *KEY, "part", F.explode(F.sequence(first, last)).alias("stretch")
+    )
     partners = parts.select(*KEY, F.explode("partners").alias("part")).select(
         *[F.col(c).alias(f"{c}_p") for c in KEY],
         F.col("part.start").alias("from"),
         F.col("part.end").alias("to"),
-        F.explode(F.sequence(F.floor(F.col("part.start") / scope) - 1, F.floor(F.col("part.end") / scope) + 1)).alias("near"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near"),
     )
     same = [F.col(c).eqNullSafe(F.col(f"{c}_p")) for c in KEY]
     apart = F.greatest(F.col("from") - F.col("part.end"), F.col("part.start") - F.col("to"))
     linked = secrets.join(
         partners, same[0] & same[1] & same[2] & (F.col("stretch") == F.col("near")) & apart.between(0, scope), "left_semi"
     )
-    return linked.groupBy(*KEY).agg(F.sort_array(F.collect_list("part")).alias("linked"))
+    return linked.groupBy(*KEY).agg(F.sort_array(F.collect_set("part")).alias("linked"))
 
 
 def find_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -145,6 +145,17 @@ def test_secrets_with_prefixed_labels_and_short_values(spark):
     assert found == dict(enumerate([[s] for s in secrets.values()] + [[]] * len(alone)))
 
 
+def test_secrets_are_linked_wherever_they_stand_in_the_text(spark):
+    # All credentials are made up for the test.
+    key, long = "Ab1/" * 10, "private_key=" + "Ab1/" * 400
+    texts = [" " * at + key + " " * 290 + "user=maria" for at in (0, 100, 280, 299)]
+    texts += [f"{long} user=maria", f"user=maria {long}", f"{key}{' ' * 301}user=maria"]
+    out = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: [r.text[s.start : s.end] for s in r.linked_secrets] for r in out} == {
+        0: [key], 1: [key], 2: [key], 3: [key], 4: [long], 5: [long], 6: [],
+    }
+
+
 def test_quality_measures_and_lines_that_a_host_repeats(spark, documents, texts, empty):
     menu = passage(9, 60)
     rows = [(i, f"{menu}\n{passage(100 + i, 20)}", "a", "", "") for i in range(30)] + [(99, menu, "b", "", "")]
