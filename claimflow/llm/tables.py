@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from claimflow import storage
 
 
-def written(frame: DataFrame, job: str) -> DataFrame:
+def written(frame: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``frame`` written once under the shared checkpoint folder and read back.
 
     Later steps read the files, so neither a lost executor nor a second
     reader runs the plan again.
     """
     path = f"{storage.new_work_dir(frame.sparkSession, job)}/table"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

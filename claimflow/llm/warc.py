@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.tables import written
+
 CRLF = "\r\n"
 # Smaller payloads are always written in full.
 MIN_REVISIT_BYTES = 100
@@ -29,24 +31,46 @@ def _record(kind: str, identifier: Column, body: Column, fields: dict[str, Colum
     )
 
 
+def _named_captures(rows: DataFrame) -> DataFrame:
+    """Add each capture's own ``name`` and, for a revisit, the name it ``refers`` to.
+
+    A capture is named by its page; further captures of a page and those
+    without a page add a number of their own.  The numbers are written before
+    anything refers to them, so that they never change.
+    """
+    rows = written(rows.withColumn("number", F.monotonically_increasing_id()), "captures", compression="zstd")
+    page = F.col("page").cast("string")
+    slim = rows.select("number", "page", "digest", "size")
+    earliest = slim.groupBy("page").agg(F.min("number").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    named = slim.join(earliest, "page", "left").withColumn(
+        "name",
+        F.when(page.isNull(), F.concat(F.lit("unnamed:"), "number"))
+        .when(F.col("number") > F.col("earliest"), F.concat_ws(":", page, "number")).otherwise(page),
+    )
+    place = F.struct(F.col("page").isNull().alias("unnamed"), "page", "number", "name")
+    first = named.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")
+    ).where("n > 1").drop("n")
+    refers = F.when(F.col("number") != F.col("first.number"), F.col("first.name"))
+    # Few captures differ from the plain case, so the payloads seldom need a shuffle.
+    special = named.join(first, "digest", "left").withColumn("refers", refers).where(
+        F.col("refers").isNotNull() | ~F.col("name").eqNullSafe(page)
+    ).select("number", "name", "refers")
+    return rows.join(written(special, "capture-names"), "number", "left").withColumn("name", F.coalesce("name", page))
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
-    """Write every page as a capture to gzipped WARC files in a new folder.
+    """Write every row as a capture to gzipped WARC files in a new folder.
 
-    Of pages with equal payloads the one with the smallest key is the
+    Of captures with equal payloads one with the smallest key is the
     response.  A NULL page has an empty payload.  Line breaks in a URL become
     spaces, since a header field is one line.
     """
-    rows = pages.select(
+    rows = _named_captures(pages.select(
         F.col(key).alias("page"), F.regexp_replace(F.col(url), r"[\r\n]+", " ").alias("url"),
         F.coalesce(F.col(body), F.lit("")).alias("payload"),
-    ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
-    first = rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
-        F.min("page").alias("first"), F.count("*").alias("n")
-    ).where("n > 1").drop("n")
-    rows = rows.join(first, "digest", "left").withColumn(
-        "refers", F.when(F.col("page") != F.col("first"), F.col("first"))
-    )
-    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page").cast("string"), F.sha2(F.concat_ws(" ", "digest", "url"), 256)))
+    ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")}))
+    name = F.concat(F.lit("<urn:page:"), "name")
     response, request, metadata = (F.concat(name, F.lit(f":{part}>")) for part in ("response", "request", "metadata"))
     head = F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}{CRLF}")
     common = {"WARC-Target-URI": F.col("url")}
@@ -56,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     linked = common | {"WARC-Concurrent-To": response}
     facts = F.concat_ws(CRLF, F.concat(F.lit("page: "), F.col("page").cast("string")), F.concat(F.lit("payload-bytes: "), "size"))
     answer = F.when(F.col("refers").isNull(), _record("response", response, F.concat(head, "payload"), held)).otherwise(
-        _record("revisit", response, head, held | {"WARC-Refers-To": F.concat(F.lit("<urn:page:"), F.col("refers").cast("string"), F.lit(":response>"))})
+        _record("revisit", response, head, held | {"WARC-Refers-To": F.concat(F.lit("<urn:page:"), F.col("refers"), F.lit(":response>"))})
     )
     records = F.concat_ws(
         CRLF * 2,

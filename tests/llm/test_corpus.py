@@ -243,6 +243,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert first.response.payload_digest == digest and bytes(first.response.content).endswith(body.encode())
 
 
+def test_every_repeated_page_is_a_capture_of_its_own(spark, tmp_path):
+    rows = [(1, "u", "x" * 200)] * 3 + [(None, "u", "x" * 200)] * 2 + [(None, "v", "small")] * 2 + [(1, "u", "y" * 200), (2, "u", "y" * 200)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id int, url string, html string"), str(tmp_path / "w"))
+    got = warc.assemble_captures(warc.read_records(spark, str(tmp_path / "w"))).collect()
+    assert len(got) == len({r.id for r in got}) == len(rows) and all(r.request and r.metadata for r in got)
+    responses = {r.id for r in got if r.response.type == "response"}
+    assert len(responses) == 4 and {r.response.refers_to for r in got if r.id not in responses} <= responses
+
+
 def test_url_rules(spark):
     rows = [(i, f"http://good{i % 5}.org/page/{i}") for i in range(60)] + [(100 + i, f"http://x{i}.bets.org/win/{i}") for i in range(30)]
     rows += [(200, "https://A.EXAMPLE.net/en/x?q#f"), (201, "http://b.net"), (202, None), (203, "no-scheme.net/en/"), (204, "http://c.net/en/")]
