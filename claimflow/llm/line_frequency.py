@@ -20,15 +20,16 @@ MAX_DOCUMENTS_PER_LINE = 20
 MIN_SHARE_LEFT = 0.5
 
 _SPACE = r"[\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]"
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
-def _lines(text: Column) -> Column:
+def _with_words(lines: Column) -> Column:
     """Lines that hold a word, as they are."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return F.filter(lines, lambda line: line.rlike(_WORD))
 
 
 def _line_hash(line: Column) -> Column:
@@ -43,7 +44,7 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     """
     columns = [f"`{c}`" for c in documents.columns]
     body = F.coalesce(F.col(text), F.lit(""))
-    df = documents.withColumns({"_words": _words(body), "_lines": _lines(body)})
+    df = documents.withColumns({"_words": _words(body), "_lines": _with_words(F.split(body, "\n"))})
 
     # The hash of each window with its first word's place; equal windows sort together.
     def window(word: Column, i: Column) -> Column:
@@ -69,28 +70,46 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def removed_line_words(documents: DataFrame, key: str, text: str, host: str, limit: int) -> DataFrame:
-    """Words per document in lines above the limit: ``text_key`` columns and ``n_removed``."""
+def frequent_lines(documents: DataFrame, key: str, text: str, host: str, limit: int) -> DataFrame:
+    """Lines above the limit per document: ``text_key`` columns and ``lines``, each with its place and number of words."""
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(*text_key(key, text, host), F.col(host).alias("host"), _lines(body).alias("lines"))
-    held = rows.select(*KEY, "host", F.explode(F.array_distinct(F.transform("lines", _line_hash))).alias("line"))
+    rows = documents.select(*text_key(key, text, host), F.col(host).alias("host"), F.split(body, "\n").alias("lines"))
+    held = rows.select(*KEY, "host", F.explode(F.array_distinct(F.transform(_with_words(F.col("lines")), _line_hash))).alias("line"))
     frequent = (
         held.groupBy("host", "line")
         .agg(F.count("*").alias("n"), F.min(F.struct(*KEY)).alias("first"))
         .where(F.col("n") > limit)
         .select(F.col("host").alias("frequent_host"), F.col("line").alias("frequent_line"), "first")
     )
-    places = rows.select(*KEY, "host", F.posexplode("lines").alias("at", "text")).select(
+    places = rows.select(*KEY, "host", F.posexplode("lines").alias("at", "text")).where(F.col("text").rlike(_WORD)).select(
         *KEY, "host", "at", _line_hash(F.col("text")).alias("line"), F.size(_words(F.col("text"))).alias("words")
     )
     removed = places.join(
         frequent, (F.col("line") == F.col("frequent_line")) & F.col("host").eqNullSafe(F.col("frequent_host"))
     ).where(~F.struct(*KEY).eqNullSafe(F.col("first")))
-    return (
-        removed.groupBy(*KEY)
-        .agg(F.collect_set(F.struct("at", "words")).alias("lines"))
-        .select(*KEY, F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]).cast("long").alias("n_removed"))
+    return removed.groupBy(*KEY).agg(F.collect_set(F.struct("at", "words")).alias("lines"))
+
+
+def removed_line_words(documents: DataFrame, key: str, text: str, host: str, limit: int) -> DataFrame:
+    """Words per document in lines above the limit: ``text_key`` columns and ``n_removed``."""
+    n_removed = F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]).cast("long")
+    return frequent_lines(documents, key, text, host, limit).select(*KEY, n_removed.alias("n_removed"))
+
+
+def without_frequent_lines(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
+    limit: int = MAX_DOCUMENTS_PER_LINE,
+) -> DataFrame:
+    """``documents`` with each text less the lines that its host repeats above the limit."""
+    rows = documents.select("*", *text_key(key, text, host))
+    joined = join_by_key(rows, frequent_lines(documents, key, text, host, limit).withColumnRenamed("lines", "_frequent"))
+    # A column of its own, so that a text is split once and not for each line.
+    joined = joined.withColumn("_lines", F.split(F.col(text), "\n"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_frequent.at"))
+    clean = F.when(F.col("_frequent").isNull(), F.col(text)).otherwise(
+        F.array_join(F.transform(left, lambda at: F.get("_lines", at)), "\n")
     )
+    return joined.select(*[clean.alias(text) if c == text else f"`{c}`" for c in documents.columns])
 
 
 def judge_quality(

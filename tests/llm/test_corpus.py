@@ -167,6 +167,14 @@ def test_quality_measures_and_lines_that_a_host_repeats(spark, documents, texts,
     assert line_frequency.judge_quality(empty).count() == 0
 
 
+def test_texts_without_the_lines_that_a_host_repeats(spark, documents):
+    rows = [(i, f"Menu  one\n\nown {i}\nmenu ONE\nend {i}", "a", "x", "y") for i in range(30)] + [(99, "menu one", "b", "x", "y"), (100, None, "a", "x", "y")]
+    out = line_frequency.without_frequent_lines(spark.createDataFrame(rows, SCHEMA))
+    want = rows[:1] + [(i, f"\nown {i}\nend {i}", "a", "x", "y") for i in range(1, 30)] + rows[30:]
+    assert out.columns == documents.columns and bag(out.collect()) == bag(want)
+    assert bag(line_frequency.without_frequent_lines(documents).collect()) == bag(documents.collect())
+
+
 def test_packing_keeps_every_token(spark, documents, texts, empty):
     from tokenizers import Tokenizer
 
