@@ -17,6 +17,7 @@ from claimflow.llm import (
     line_frequency,
     packing,
     secret_scan,
+    source_mix,
     substring_dedup,
     url_rules,
     warc,
@@ -66,6 +67,11 @@ def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return source_mix.mix_sources(read_table(spark, tables, "documents").select("doc_id", "text", "source"))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures of every document and whether its quality is good enough to keep it."""
     return line_frequency.judge_quality(read_table(spark, tables, "documents").select("doc_id", "text", "source"))
