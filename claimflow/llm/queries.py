@@ -19,6 +19,7 @@ from claimflow.llm import (
     secret_scan,
     source_mix,
     substring_dedup,
+    token_alignment,
     url_rules,
     warc,
 )
@@ -88,6 +89,19 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer_file: str | Non
     return packing.pack_documents(documents, tokenizer_file, with_ids=False)
 
 
+def aligned_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common their links are.
+
+    ``tokenizers`` is the folder that holds both files, by default the one
+    that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.summarise_alignment(
+        read_table(spark, tables, "documents").select("doc_id", "text"),
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_join.link_near_duplicates(read_table(spark, tables, "documents").select("doc_id", "text"))
