@@ -35,7 +35,7 @@ def standardise_network_status(raw: Column) -> Column:
 
 # year-month-day with a 4-digit year and 1- or 2-digit month and day,
 # optionally followed by 'T' or a space and anything (time and zone ignored).
-_DATE_PREFIX = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$"
+_DATE_PREFIX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?\z"
 
 
 def parse_service_date(raw: Column) -> Column:
@@ -50,7 +50,7 @@ def parse_service_date(raw: Column) -> Column:
 
 
 # A plain or exponent decimal number, e.g. 12, -0.5, .5, 1e3, 1.25E-2.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def cast_amount(raw: Column) -> Column:
@@ -90,19 +90,27 @@ def quote_amounts(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _AMOUNT_NUMBER, '$1"$2"')
 
 
-_HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_DATE_AND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
 
 
 def utc_timestamp(text: Column) -> Column:
-    """Read ISO-8601 text as a UTC instant, whatever the session time zone.
+    """Read ISO-8601 text with a date and a time as an instant, whatever the session time zone.
 
-    Text without a zone is taken to be UTC; unparsable text gives NULL.
+    Text without a zone is taken to be UTC; anything else gives NULL.
     """
-    t = F.trim(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    # Spark wants the seconds that ISO-8601 lets one leave out.
+    t = F.regexp_replace(F.trim(text), "^(.{10}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    zoned = F.when(t.rlike(_DATE_AND_TIME + _ZONE + r"\z"), t).when(t.rlike(_DATE_AND_TIME + r"\z"), F.concat(t, F.lit("Z")))
     return zoned.try_cast("timestamp")
 
 
+def utc_day_start(ts: Column) -> Column:
+    """00:00 UTC of the day that holds a timestamp."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400_000_000)))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

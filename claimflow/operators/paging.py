@@ -116,11 +116,11 @@ def landed_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("kept") & ~F.col("failed") & (F.coalesce(F.col("n_claims"), F.lit(0)) > 0))
 
 
-def run_summary(pages: DataFrame) -> DataFrame:
-    """One row per fetch: success with its claim total, or failure with its error.
+def fetch_results(pages: DataFrame) -> DataFrame:
+    """One row per fetch: its ``status``, what it counted or why it failed, and when it ``started``.
 
     A fetch fails when its first terminal page failed (for XML, its document).
-    Zero claims is success.  Hospitals report their API version on success.
+    Zero claims is success.  ``feed`` and ``version`` are those of its source.
     """
     fail_here = F.col("first_terminal") & F.col("failed")
     xml_error = (
@@ -131,19 +131,30 @@ def run_summary(pages: DataFrame) -> DataFrame:
     )
     error_text = F.when(F.col("decoder") == HOSPITAL_XML, xml_error).otherwise(F.col("error"))
     agg = pages.groupBy(*FETCH).agg(
-        F.bool_or(fail_here).alias("_failed"),
+        F.coalesce(F.bool_or(fail_here), F.lit(False)).alias("_failed"),
         F.min_by(F.when(fail_here, error_text), F.when(fail_here, F.col("page"))).alias("_error"),
         F.sum(F.when(F.col("kept"), F.coalesce(F.col("n_claims"), F.lit(0)))).alias("_count"),
-        F.first("feed").alias("_feed"),
-        F.first("api_version").alias("_version"),
+        F.first("feed").alias("feed"),
+        F.first("api_version").alias("version"),
+        F.min("fetched_at").alias("started"),
     )
-    failed = F.coalesce(F.col("_failed"), F.lit(False))
     return agg.select(
         *FETCH,
-        F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
-        F.when(~failed, F.coalesce(F.col("_count"), F.lit(0))).cast("bigint").alias("claim_count"),
-        F.when(failed, F.col("_error")).alias("error"),
-        F.when(~failed & (F.col("_feed") == "hospital"), F.col("_version")).alias("api_version"),
+        F.when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("success")).alias("status"),
+        F.when(~F.col("_failed"), F.coalesce(F.col("_count"), F.lit(0))).cast("bigint").alias("claim_count"),
+        F.when(F.col("_failed"), F.col("_error")).alias("error"),
+        "feed", "version", "started",
+    )
+
+
+def run_summary(pages: DataFrame) -> DataFrame:
+    """One row per fetch: success with its claim total, or failure with its error.
+
+    Hospitals report their API version on success.
+    """
+    versioned = (F.col("status") == "success") & (F.col("feed") == "hospital")
+    return fetch_results(pages).select(
+        *FETCH, "status", "claim_count", "error", F.when(versioned, F.col("version")).alias("api_version")
     )
 
 

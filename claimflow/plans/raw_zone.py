@@ -29,6 +29,8 @@ from claimflow.operators.normalise import (
 )
 from claimflow.plans.params import day_stamp, latest_landed_date, max_timestamp, next_run_stamp
 from claimflow.schemas import KEY
+from claimflow.sources.claim_fields import claim_fields
+from claimflow.sources.claim_lists import claim_texts
 from claimflow.sources.raw_zone import (
     envelope_claim_count,
     envelope_field,
@@ -124,8 +126,7 @@ def quarantine_missing_ids(spark: SparkSession, root: str, quarantine_dir: str |
     and the written rows are returned.
     """
     # The list read as texts keeps fields that the claim schema does not know.
-    texts = F.from_json("content", "claims array<string>")["claims"]
-    parsed = parse_envelopes(landed_files(spark, root)).withColumn("texts", texts)
+    parsed = parse_envelopes(landed_files(spark, root)).withColumn("texts", claim_texts(F.col("content")))
     elements = explode_claims(parsed, keep=("path", "texts"))
     unkeyed = elements.where(F.col("claim").isNull() | resolved_id().isNull()).select(
         "path",
@@ -258,6 +259,16 @@ def normalise_observations(spark: SparkSession, root: str, landed_date=None) ->
     return observation_counts(for_landed_date(files, day))
 
 
+def claim_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields each source really sends, how they are written and in how many claims.
+
+    A renamed, new or retyped field shows here before its values are missed.
+    """
+    return claim_fields(landed_files(spark, root)).groupBy("source_system", "field", "json_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_claims")
+    )
+
+
 def claim_type_unknown_audit(spark: SparkSession, root: str) -> DataFrame:
     """Raw claim types that normalise to UNKNOWN, with how many claims carry each."""
     claims = keyable(_elements(spark, root))

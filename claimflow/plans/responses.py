@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from claimflow import storage
 from claimflow.functions.fields import parse_service_date, utc_timestamp
+from claimflow.operators.coverage import LOOKBACK, covered_times, uncovered_times
 from claimflow.operators.normalise import timestamp_literal
 from claimflow.operators.paging import (
     PAGE_SIZE,
     envelope_json,
+    fetch_results,
     landed_pages,
     landing_date,
     landing_path,
@@ -121,6 +123,17 @@ def source_run_summary(spark: SparkSession, root: str, page_size: int = PAGE_SIZ
     return run_summary(paged(_routed(spark, root), page_size))
 
 
+def lookback_gaps(
+    spark: SparkSession, root: str, lookback: _dt.timedelta = LOOKBACK, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Spans of submission time that no successful fetch of a source asked for.
+
+    Claims submitted in them were lost to a failed or late run; fetching each
+    span again finds them.
+    """
+    return uncovered_times(covered_times(fetch_results(paged(_routed(spark, root), page_size)), lookback))
+
+
 def _present_json_claims(spark: SparkSession, root: str) -> DataFrame:
     entries = _json_entries(spark, root, CLEARINGHOUSE).withColumn("decoder", F.lit(CLEARINGHOUSE)).unionByName(
         _json_entries(spark, root, HOSPITAL_JSON).withColumn("decoder", F.lit(HOSPITAL_JSON))

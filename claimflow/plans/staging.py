@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimflow import storage
 from claimflow.functions.codes import short_code_count, split_codes
 from claimflow.functions.fields import iso_weekday
+from claimflow.operators.history import validity_intervals
 from claimflow.operators.incremental import high_water_mark as mark_of, newer_than_mark as newer_rows, refresh_current
 from claimflow.operators.normalise import timestamp_literal
 from claimflow.operators.upsert import append, batch_keys, delete_by_key as delete_rows, row_count, upsert
@@ -72,6 +73,11 @@ def current_claims_as_of(spark: SparkSession, root: str, as_of=None) -> DataFram
     return current_from_staging(rows.where(F.col(INGESTED_AT) <= cutoff))
 
 
+def claim_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was current of every claim from when to when, unchanged resubmissions merged."""
+    return validity_intervals(submissions(spark, root))
+
+
 def rebuild_current_claims(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """First, full build of the current-claims table from the whole staging table.
 

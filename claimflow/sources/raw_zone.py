@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.fields import first_present, quote_amounts, source_attribution, utc_timestamp
 from claimflow.schemas import CORRUPT, ENVELOPE_TYPE
+from claimflow.sources.claim_lists import claim_texts, with_odd_entries
 from claimflow.storage import exists
 
 ENVELOPE = "envelope"
@@ -23,17 +24,18 @@ def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:
     ``is_object`` is true when the whole content is one JSON object; with text
     or a second object after it, the file is unreadable.  A file with a badly
     typed field still parses: the fields that read are kept and the mistyped
-    one is NULL.
+    one is NULL.  An odd entry in the claims list costs only itself.
     """
     text = quote_amounts(F.col(content))
     env = F.from_json(text, ENVELOPE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     parsed = files.withColumn(ENVELOPE, env)
+    claims = with_odd_entries(envelope_field("claims"), claim_texts(text))
     # In brackets, anything but a single JSON value is not a list of one.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = F.col(ENVELOPE).isNotNull() & F.coalesce(alone, F.lit(False)) & (
         F.col(f"{ENVELOPE}.{CORRUPT}").isNull() | F.json_object_keys(text).isNotNull()
     )
-    return parsed.withColumn("is_object", is_object)
+    return parsed.withColumn("is_object", is_object).withColumn(ENVELOPE, F.col(ENVELOPE).withField("claims", claims))
 
 
 def envelope_field(name: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.schemas import CORRUPT, RAW_CLAIM_TYPE
+from claimflow.sources.claim_lists import claim_texts, with_odd_entries
 from claimflow.sources.tables import broadcast_if_small
 from claimflow.sources.xml_documents import parse_xml
 
@@ -88,15 +89,17 @@ def decode_json_pages(routed: DataFrame, keep_raw: bool = False) -> DataFrame:
     df = df.withColumn("is_object", F.col("_keys").isNotNull())
     if keep_raw:
         df = df.withColumn("claims_json", F.when(F.col("is_object"), chosen))
-        df = df.withColumn("claims", F.from_json(F.col("claims_json"), _CLAIMS))
+        typed, texts = F.from_json("claims_json", _CLAIMS), F.from_json("claims_json", "array<string>")
     else:
-        df = df.withColumn("claims", F.when(F.col("is_object"), chosen))
+        typed = F.when(F.col("is_object"), chosen)
+        texts = F.when(F.col("is_object"), F.when(use_data, claim_texts(body, "data")).otherwise(claim_texts(body)))
+    df = df.withColumn("_typed", typed).withColumn("claims", with_odd_entries(F.col("_typed"), texts))
     present = F.coalesce(F.array_contains("_keys", "hasMore"), F.lit(False))
     return (
         df.withColumn("list_size", F.when(F.col("claims").isNotNull(), F.size("claims")).cast("int"))
         .withColumn("has_more_present", present & (F.col("decoder") == CLEARINGHOUSE))
         .withColumn("has_more", F.col("_page.hasMore").try_cast("boolean"))
-        .drop("_keys", "_page")
+        .drop("_keys", "_page", "_typed")
     )
 
 
