@@ -31,14 +31,18 @@ def newer_than_mark(staging: DataFrame, current: DataFrame) -> DataFrame:
     return staging.where(F.col(INGESTED_AT) > floor)
 
 
+def fold_in(current: DataFrame, new_rows: DataFrame, key: str = KEY) -> DataFrame:
+    """Current claims once the newest version of each new row's key has replaced that key's row."""
+    fresh = latest_per_key(new_rows.select(*STAGING_COLUMNS), key)
+    kept = delete_by_key(current.select(*CURRENT_COLUMNS), new_rows, key)
+    return kept.unionByName(fresh.select(*CURRENT_COLUMNS))
+
+
 def refresh_current(staging: DataFrame, current: DataFrame, key: str = KEY) -> DataFrame:
     """Current claims after folding in every staging row newer than the mark.
 
-    The newest version of each new key replaces that key's row; other keys
-    keep theirs; keys are never deleted.  Running it again on its own output
-    changes nothing, because no staging row is newer than the new mark.
+    Other keys keep their rows; keys are never deleted.  Running it again on
+    its own output changes nothing, because no staging row is newer than the
+    new mark.
     """
-    new_rows = newer_than_mark(staging.select(*STAGING_COLUMNS), current)
-    fresh = latest_per_key(new_rows, key)
-    kept = delete_by_key(current.select(*CURRENT_COLUMNS), new_rows, key)
-    return kept.unionByName(fresh.select(*CURRENT_COLUMNS))
+    return fold_in(current, newer_than_mark(staging.select(*STAGING_COLUMNS), current), key)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import storage
-from claimflow.operators.incremental import refresh_current
+from claimflow.operators.incremental import fold_in, newer_than_mark, refresh_current
 from claimflow.operators.normalise import normalise_claims
 from claimflow.operators.paging import PAGE_SIZE
 from claimflow.operators.upsert import upsert
 from claimflow.plans import responses as response_plans
 from claimflow.plans.params import as_date, day_stamp, latest_landed_date, max_timestamp, next_run_stamp
-from claimflow.schemas import CLAIM_COLUMNS, CLAIM_SCHEMA, CURRENT_COLUMNS, CURRENT_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from claimflow.schemas import CLAIM_COLUMNS, CLAIM_SCHEMA, CURRENT_COLUMNS, CURRENT_SCHEMA, KEY, STAGING_COLUMNS, STAGING_SCHEMA
 from claimflow.sources.raw_zone import envelope_field, explode_claims, for_landed_date, parse_envelopes, read_raw_zone
 from claimflow.sources.tables import as_staging, read_table, table_path
 
@@ -145,21 +145,45 @@ def backfill_source_dates(spark: SparkSession, root: str, first_date=None, last_
     return result
 
 
-def refresh_tables(spark: SparkSession, batch: DataFrame, staging: DataFrame, current: DataFrame, work: str):
+def refresh_tables(spark: SparkSession, batch: DataFrame, staging: DataFrame, current: DataFrame, work: str, tables: str | None = None):
     """Upsert a batch into staging, then refresh current claims; publish both.
 
     Each table is published as a new committed version and read back before
-    the next step, which cuts the lineage between the two shuffles.
+    the next step, which cuts the lineage between the two shuffles.  With a
+    ``tables`` folder, both tables live on there from run to run, cut into
+    parts by claim id, and a run rewrites only the parts that hold its claims;
+    ``staging`` and ``current`` are where the first run begins.
     """
+    if tables is not None:
+        load_batch(batch, f"{tables}/claim_submissions", staging)
+        staged = storage.read_parts(spark, f"{tables}/claim_submissions", STAGING_SCHEMA)
+        refresh_claims(staged, f"{tables}/current_claims", current)
+        return staged, storage.read_parts(spark, f"{tables}/current_claims", CURRENT_SCHEMA)
     staging_path = storage.publish(upsert(staging, batch), f"{work}/claim_submissions")
     new_staging = spark.read.schema(STAGING_SCHEMA).parquet(staging_path).select(*STAGING_COLUMNS)
     current_path = storage.publish(refresh_current(new_staging, current), f"{work}/current_claims")
     return new_staging, spark.read.schema(CURRENT_SCHEMA).parquet(current_path).select(*CURRENT_COLUMNS)
 
 
-def raw_to_current(spark: SparkSession, root: str, landed_date=None, run_ts=None, work_dir=None) -> DataFrame:
+def load_batch(batch: DataFrame, table: str, initial: DataFrame) -> None:
+    """Replace every staged row of the batch's claims, in the parts of the table that hold them."""
+    storage.rewrite_touched(table, batch, KEY, STAGING_SCHEMA, upsert, initial)
+
+
+def refresh_claims(staging: DataFrame, table: str, initial: DataFrame) -> None:
+    """Fold staged rows newer than the table's mark into current claims, in the parts that hold them."""
+    current = storage.read_latest(staging.sparkSession, table, CURRENT_SCHEMA)
+    new_rows = newer_than_mark(staging, initial if current is None else current)
+    storage.rewrite_touched(table, new_rows, KEY, CURRENT_SCHEMA, fold_in, initial)
+
+
+def raw_to_current(
+    spark: SparkSession, root: str, landed_date=None, run_ts=None, work_dir=None, tables_dir: str | None = None
+) -> DataFrame:
     """End to end for one landed date: normalise, upsert into staging, refresh current.
 
+    With ``tables_dir``, the staging and current tables live on there from run
+    to run, and a run rewrites only the parts that hold its claims.
     The run stamp defaults to the first four-hourly stamp after every stamp
     already present, so the batch is newer than the current table's mark.
     """
@@ -167,13 +191,16 @@ def raw_to_current(spark: SparkSession, root: str, landed_date=None, run_ts=None
     staging = as_staging(read_table(spark, root, "claim_submissions"))
     current = read_table(spark, root, "current_claims").select(*CURRENT_COLUMNS)
     day = landed_date or latest_landed_date(files)
+    if tables_dir is not None:
+        staging = storage.read_latest(spark, f"{tables_dir}/claim_submissions", STAGING_SCHEMA) or staging
+        current = storage.read_latest(spark, f"{tables_dir}/current_claims", CURRENT_SCHEMA) or current
     if run_ts is None:
         latest = max_timestamp((staging, "_ingested_at"), (current, "_ingested_at"), (files, "landed_at"))
         run_ts = next_run_stamp(latest)
     work = work_dir or storage.new_work_dir(spark, "raw_to_current")
     path, _ = normalise_files(spark, files, day, f"{work}/normalised", run_ts, keep_lineage=True)
     batch = read_normalised(spark, path, STAGING_COLUMNS)
-    _, refreshed = refresh_tables(spark, batch, staging, current, work)
+    _, refreshed = refresh_tables(spark, batch, staging, current, work, tables_dir)
     return refreshed
 
 

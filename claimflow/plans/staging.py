@@ -18,6 +18,7 @@ from claimflow.operators.incremental import high_water_mark as mark_of, newer_th
 from claimflow.operators.normalise import timestamp_literal
 from claimflow.operators.upsert import append, batch_keys, delete_by_key as delete_rows, row_count, upsert
 from claimflow.operators.versions import current_from_staging, number_versions
+from claimflow.plans.jobs import load_batch, refresh_claims
 from claimflow.schemas import CLAIM_COLUMNS, CURRENT_COLUMNS, CURRENT_SCHEMA, INGESTED_AT, KEY, STAGING_COLUMNS, STAGING_SCHEMA, VALID_NETWORK_STATUSES
 from claimflow.sources.tables import as_staging, read_table
 
@@ -100,9 +101,14 @@ def load_staging_batch(spark: SparkSession, root: str, table_dir: str | None = N
     """Load the batch into staging, replacing every staged row of its keys.
 
     The new staging table is published atomically as a new version.  Returns
-    it with the number of rows loaded, duplicates included.
+    it with the number of rows loaded, duplicates included.  A ``table_dir``
+    holds the table from load to load, cut into parts by claim id: a load
+    then rewrites only the parts that hold its claims.
     """
-    table = table_dir or storage.new_work_dir(spark, "claim_submissions")
+    if table_dir is not None:
+        load_batch(batch(spark, root), table_dir, submissions(spark, root))
+        return storage.read_parts(spark, table_dir, STAGING_SCHEMA), batch(spark, root).count()
+    table = storage.new_work_dir(spark, "claim_submissions")
     loaded = Observation("rows_loaded")
     incoming = batch(spark, root).observe(loaded, F.count(F.lit(1)).alias("rows_loaded"))
     path = storage.publish(upsert(submissions(spark, root), incoming), table)
@@ -179,12 +185,14 @@ def newer_than_mark(spark: SparkSession, root: str) -> DataFrame:
 def refresh_current_claims(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Fold staged rows newer than the mark into current claims, by claim id.
 
-    Published as a new committed version of ``table_dir``.
+    Published as a new committed version.  A ``table_dir`` holds the table
+    from run to run, cut into parts by claim id: a run then rewrites only the
+    parts that hold new versions.
     """
-    table = table_dir or storage.new_work_dir(spark, "current_claims")
-    base = storage.read_latest(spark, table, CURRENT_SCHEMA)
-    prior = base.select(*CURRENT_COLUMNS) if base is not None else current(spark, root)
-    path = storage.publish(refresh_current(submissions(spark, root), prior), table)
+    if table_dir is not None:
+        refresh_claims(submissions(spark, root), table_dir, current(spark, root))
+        return storage.read_parts(spark, table_dir, CURRENT_SCHEMA)
+    path = storage.publish(refresh_current(submissions(spark, root), current(spark, root)), storage.new_work_dir(spark, "current_claims"))
     return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
 
 

@@ -7,6 +7,10 @@ visible only once its committer has written ``_SUCCESS``.  Readers pick the
 newest committed version, so they see the old table or the new one, never
 a mix.  One writer per table is assumed.
 
+A large table that small loads change is cut into parts by a hash of its key.
+Its versions are then only lists of part folders, so a load writes the parts
+that hold its keys and lists the other ones where they are.
+
 Scratch and output folders come from ``spark.checkpoint.dir``, the shared
 folder the cluster names for reliable checkpoints; nothing is written to a
 machine-local temporary folder.
@@ -15,7 +19,8 @@ machine-local temporary folder.
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,17 +68,19 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def _next_version(spark: SparkSession, table: str) -> str:
+    """A name after every existing version, also one that a crashed write left without a commit."""
+    taken = version_folders(spark, table)
+    seq = int(taken[-1].rsplit("v=", 1)[1]) + 1 if taken else 1
+    return f"{seq:012d}"
+
+
 def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's next version and return its folder.
 
-    The version name sorts after every existing folder, also one that a
-    crashed write left without a commit, and the write fails rather than
-    replace anything already there.
+    The write fails rather than replace anything already there.
     """
-    spark = df.sparkSession
-    taken = version_folders(spark, table)
-    seq = int(taken[-1].rsplit("v=", 1)[1]) + 1 if taken else 1
-    path = f"{table.rstrip('/')}/v={seq:012d}"
+    path = f"{table.rstrip('/')}/v={_next_version(df.sparkSession, table)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -81,10 +88,70 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     return path
 
 
+# Parts of a table cut by key; a larger table wants more, of about a gigabyte each.
+KEY_PARTS = 32
+
+
+def part_of(key: str, parts: int) -> Column:
+    """The part of a table cut by ``key`` that holds a row."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def part_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The current folder of each part; a part without rows has none."""
+    path = latest_version(spark, table)
+    return {} if path is None else {r["part"]: r["folder"] for r in spark.read.parquet(path).collect()}
+
+
+def read_parts(spark: SparkSession, table: str, schema, parts=None) -> DataFrame:
+    """The rows of a table cut by key, or of some of its parts."""
+    folders = [f for part, f in sorted(part_folders(spark, table).items()) if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def publish_parts(df: DataFrame, table: str, key: str, parts: int = KEY_PARTS, replaced=None) -> str:
+    """Write ``df`` as the next version of a table cut by ``key``, and return the version's folder.
+
+    With ``replaced``, ``df`` holds the new rows of those parts only; all other
+    parts keep their files.  Rows are spread by part and evened out, so that
+    neither many small files nor one task for a frequent key come of it.
+    """
+    spark, version = df.sparkSession, _next_version(df.sparkSession, table)
+    files = f"{table.rstrip('/')}/files/{version}-{uuid.uuid4().hex[:8]}"
+    cut = df.withColumn("part", part_of(key, parts)).hint("rebalance", F.col("part"))
+    cut.write.partitionBy("part").parquet(files)
+    jpath, fs = _fs(spark, files)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    folders = {} if replaced is None else {p: f for p, f in part_folders(spark, table).items() if p not in replaced}
+    folders |= {int(n.removeprefix("part=")): f"{files}/{n}" for n in names if n.startswith("part=")}
+    path = f"{table.rstrip('/')}/v={version}"
+    listed = spark.createDataFrame(sorted(folders.items()), "part int, folder string")
+    listed.coalesce(1).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def rewrite_touched(table: str, rows: DataFrame, key: str, schema, change, initial: DataFrame, parts: int = KEY_PARTS) -> None:
+    """Apply ``change(old, rows)`` to the parts of ``table`` that hold a key of ``rows``.
+
+    The first time, the whole table is built from ``initial``.  Only part
+    numbers come to the driver.
+    """
+    spark = rows.sparkSession
+    if latest_version(spark, table) is None:
+        publish_parts(change(initial, rows), table, key, parts)
+        return
+    touched = {r[0] for r in rows.select(part_of(key, parts)).distinct().collect()}
+    if touched:
+        publish_parts(change(read_parts(spark, table, schema, touched), rows), table, key, parts, touched)
+
+
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The newest committed version of ``table``, or None when there is none."""
     path = latest_version(spark, table)
     if path is None:
         return None
+    if exists(spark, f"{table.rstrip('/')}/files"):
+        folders = list(part_folders(spark, table).values())
+        return read_parts(spark, table, schema or spark.read.parquet(*folders).schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

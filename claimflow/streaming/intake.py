@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import storage
-from claimflow.operators.incremental import refresh_current
 from claimflow.operators.normalise import normalise_claims
-from claimflow.operators.upsert import BROADCAST_KEYS, delete_by_key, upsert
+from claimflow.operators.upsert import BROADCAST_KEYS, delete_by_key
 from claimflow.operators.versions import latest_per_key
-from claimflow.plans.params import next_run_stamp
+from claimflow.plans.jobs import load_batch, refresh_claims
+from claimflow.plans.params import max_timestamp, next_run_stamp
 from claimflow.schemas import (
     CURRENT_COLUMNS,
     CURRENT_SCHEMA,
@@ -81,11 +81,6 @@ def batch_stamp(spark: SparkSession, state_dir: str, batch_id: int, floor: _dt.d
     return stamp
 
 
-def _latest_micros(df: DataFrame, column: str):
-    v = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
-    return None if v is None else _EPOCH + _dt.timedelta(microseconds=v)
-
-
 def stamped_by_landing(files: DataFrame, base: _dt.datetime) -> DataFrame:
     """Normalise a micro-batch's files with stamps in landing order.
 
@@ -121,26 +116,27 @@ def run_intake(
 
     Per micro-batch: normalise the batch's files with the batch's stamps,
     upsert into staging, refresh current claims, publishing each table as a
-    new version.  ``initial_*`` seed the tables on the first run.
+    new version.  Both tables are cut into parts by claim id, and only parts
+    that hold a claim of the batch are written.  ``initial_*`` seed the tables
+    on the first run.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        staged = storage.read_latest(sp, staging_table, STAGING_SCHEMA)
-        if staged is None:
-            staged = as_staging(initial_staging) if initial_staging is not None else sp.createDataFrame([], STAGING_SCHEMA)
-        cur = storage.read_latest(sp, current_table, CURRENT_SCHEMA)
-        if cur is None:
-            cur = initial_current.select(*CURRENT_COLUMNS) if initial_current is not None else sp.createDataFrame([], CURRENT_SCHEMA)
-        floor = max(
-            [t for t in (_latest_micros(staged, "_ingested_at"), _latest_micros(cur, "_ingested_at"), _latest_micros(batch, "landed_at")) if t is not None],
-            default=None,
-        )
-        stamp = batch_stamp(sp, checkpoint_dir, batch_id, floor)
-        new_rows = stamped_by_landing(batch, stamp)
-        staging_path = storage.publish(upsert(staged, new_rows), staging_table)
-        new_staging = sp.read.schema(STAGING_SCHEMA).parquet(staging_path).select(*STAGING_COLUMNS)
-        storage.publish(refresh_current(new_staging, cur), current_table)
+        staged, cur = initial_staging, initial_current
+        staged = as_staging(staged) if staged is not None else sp.createDataFrame([], STAGING_SCHEMA)
+        cur = cur.select(*CURRENT_COLUMNS) if cur is not None else sp.createDataFrame([], CURRENT_SCHEMA)
+        before = [(batch, "landed_at")]
+        if storage.latest_version(sp, current_table) is None:
+            # Later stamps follow the stored ones, without a look at the tables.
+            before += [(staged, "_ingested_at"), (cur, "_ingested_at")]
+        stamp = batch_stamp(sp, checkpoint_dir, batch_id, max_timestamp(*before))
+        new_rows = stamped_by_landing(batch, stamp).persist()
+        try:
+            load_batch(new_rows, staging_table, staged)
+        finally:
+            new_rows.unpersist()
+        refresh_claims(storage.read_parts(sp, staging_table, STAGING_SCHEMA), current_table, cur)
 
     writer = source.writeStream.foreachBatch(fold).option("checkpointLocation", f"{checkpoint_dir}/query")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="4 hours")
@@ -220,11 +216,8 @@ def run_current_claims(
     """Maintain the current-claims table from staging rows read as a stream."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        cur = storage.read_latest(sp, current_table, CURRENT_SCHEMA)
-        if cur is None:
-            cur = initial_current.select(*CURRENT_COLUMNS) if initial_current is not None else sp.createDataFrame([], CURRENT_SCHEMA)
-        storage.publish(merge_latest(cur, batch), current_table)
+        cur = initial_current.select(*CURRENT_COLUMNS) if initial_current is not None else batch.sparkSession.createDataFrame([], CURRENT_SCHEMA)
+        storage.rewrite_touched(current_table, batch, KEY, CURRENT_SCHEMA, merge_latest, cur)
 
     writer = source.writeStream.foreachBatch(fold).option("checkpointLocation", f"{checkpoint_dir}/query")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="4 hours")
