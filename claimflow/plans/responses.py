@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow import storage
 from claimflow.functions.fields import parse_service_date, utc_timestamp
+from claimflow.operators.as_of import as_of
 from claimflow.operators.coverage import LOOKBACK, covered_times, uncovered_times
 from claimflow.operators.normalise import timestamp_literal
 from claimflow.operators.paging import (
@@ -28,6 +29,7 @@ from claimflow.sources.raw_zone import read_raw_zone, write_raw_zone
 from claimflow.sources.responses import (
     CLEARINGHOUSE,
     HOSPITAL_JSON,
+    HOSPITAL_XML,
     decode_json_pages,
     decode_xml_documents,
     page_entries,
@@ -200,6 +202,33 @@ def intake_freshness_sla(spark: SparkSession, root: str, target_seconds: int = 7
     )
 
 
+def submission_to_staging_sla(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per source, how many claims reach the staging table within two and six hours of their submission.
+
+    A claim is staged by the first run that stamped its id once it had been
+    fetched; earlier rows of the id are older versions.
+    """
+    pages = landed_pages(paged(_routed(spark, root), page_size)).where(F.col("decoder") != HOSPITAL_XML)
+    claims = pages.select("source_name", "fetched_at", F.explode("claims").alias("claim")).select(
+        "source_name", _entry_id().alias("id"), F.unix_micros(utc_timestamp(F.col("claim.submitted_at"))).alias("submitted"),
+        # The first stamp from a time on is the last one up to it when time runs backwards.
+        (-F.unix_micros("fetched_at")).alias("at"),
+    ).where("id is not null and submitted is not null")
+    stamps = read_table(spark, root, "claim_submissions").select(
+        F.col("claim_submission_id").alias("id"), (-F.unix_micros("_ingested_at")).alias("at")
+    ).where("at is not null").distinct().withColumn("version", F.struct((-F.col("at")).alias("staged")))
+    lag = F.col("found.staged") - F.col("submitted")
+
+    def within(hours: int):
+        return F.count(F.when(F.col("lag") <= hours * 3_600_000_000, 1)).cast("bigint").alias(f"n_within_{hours}h")
+
+    return as_of(claims, stamps, "id").withColumn("lag", lag).groupBy("source_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_claims"), within(2), within(6),
+        F.count(F.when(F.col("lag").isNull(), 1)).cast("bigint").alias("n_not_staged"),
+        F.floor(F.max("lag") / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
+    )
+
+
 LANDED_COLUMNS = ["response_id", "feed", "source_name", "landed_date", "page", "record_count", "n_claims", "fetched_at"]
 
 

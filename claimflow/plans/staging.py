@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from claimflow import storage
 from claimflow.functions.codes import short_code_count, split_codes
 from claimflow.functions.fields import iso_weekday
-from claimflow.operators.history import validity_intervals
+from claimflow.operators.as_of import as_of
+from claimflow.operators.history import CONTENT, states, validity_intervals
 from claimflow.operators.incremental import high_water_mark as mark_of, newer_than_mark as newer_rows, refresh_current
-from claimflow.operators.normalise import timestamp_literal
+from claimflow.operators.normalise import normalise_claims, timestamp_literal
 from claimflow.operators.upsert import append, batch_keys, delete_by_key as delete_rows, row_count, upsert
 from claimflow.operators.versions import current_from_staging, number_versions
+from claimflow.operators.quality_summaries import summarise_days, summary_of_range
 from claimflow.plans.jobs import load_batch, refresh_claims
 from claimflow.schemas import CLAIM_COLUMNS, CURRENT_COLUMNS, CURRENT_SCHEMA, INGESTED_AT, KEY, STAGING_COLUMNS, STAGING_SCHEMA, VALID_NETWORK_STATUSES
+from claimflow.sources.raw_zone import landed_claims
 from claimflow.sources.tables import as_staging, read_table
 
 log = logging.getLogger("claimflow")
@@ -79,6 +82,36 @@ def claim_history(spark: SparkSession, root: str) -> DataFrame:
     return validity_intervals(submissions(spark, root))
 
 
+def classify_resubmissions(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each landed claim is new, a plain resend or a correction of what was current when it was fetched."""
+    compared = [c for c in CONTENT if c != "source_system"]
+    files = landed_claims(read_table(spark, root, "landed_files"), keep=("path",))
+    landed = normalise_claims(files, "1970-01-01T00:00:00Z", keep_lineage=True, keep=("path", "position")).where("_fetched_at is not null")
+    claims = landed.select("path", "position", KEY, *compared, F.unix_micros("_fetched_at").alias("at"))
+    versions = states(submissions(spark, root)).select(
+        KEY, F.unix_micros(INGESTED_AT).alias("at"), F.struct(INGESTED_AT, *compared).alias("version")
+    )
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"found.{c}")), F.lit(c)) for c in compared]))
+    known = F.col("found").isNotNull()
+    return as_of(claims, versions, KEY).select(
+        "path", "position", KEY, F.col(f"found.{INGESTED_AT}").alias("prior_ingested_at"),
+        F.when(~known, "new").when(F.size(changed) == 0, "resend").otherwise("correction").alias("change"),
+        F.when(known, changed).alias("changed_columns"),
+    )
+
+
+def source_quality_summaries(spark: SparkSession, root: str, first_day=None, last_day=None, table_dir: str | None = None) -> DataFrame:
+    """Rows, distinct claims and typical amounts per source over a range of days, from stored summaries.
+
+    The summaries are written once, to ``table_dir``; any range is then
+    answered from them without a look at the claims.
+    """
+    table = table_dir or storage.new_work_dir(spark, "quality_summaries")
+    if storage.latest_version(spark, table) is None:
+        storage.publish(summarise_days(submissions(spark, root)), table)
+    return summary_of_range(storage.read_latest(spark, table), first_day, last_day)
+
+
 def rebuild_current_claims(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """First, full build of the current-claims table from the whole staging table.
 
@@ -244,6 +277,18 @@ def current_claim_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def possible_duplicate_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Services that several current claims bill: same member, provider and date under different ids."""
+    service = ["member_id", "provider_npi", "date_of_service"]
+    billed = current(spark, root).where("member_id <> '' and provider_npi <> '' and date_of_service is not null")
+    return billed.groupBy(*service).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_claims"),
+        F.sort_array(F.collect_list(KEY)).alias("claim_ids"),
+        F.size(F.collect_set("source_system")).cast("bigint").alias("n_sources"),
+        F.sum("total_billed_amount_usd").cast("decimal(22,2)").alias("billed_total"),
+    ).where("n_claims >= 2")
+
+
 def current_claims_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source system: current claims, billed total and newest ingestion time."""
     return current(spark, root).groupBy("source_system").agg(
