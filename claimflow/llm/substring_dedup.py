@@ -22,12 +22,15 @@ from pyspark.sql import types as T
 
 from claimflow.llm.tables import written
 from claimflow.llm.text_arrays import text_slices, window_hashes, word_hashes, words
+from claimflow.sources.tables import broadcast_if_small
 
 REPEAT_WORDS = 50
 BLOCK_WORDS = 25
 # Text per hash range; a range's hashes take about twice as much memory.
 RANGE_BYTES = 16_000_000
 _SLICE = 1 << 24
+# Ids of rows with hits that each executor may hold, a few dozen megabytes.
+BROADCAST_ROWS = 1_000_000
 
 _PACKED = "range int, hashes binary, places binary, keys binary, rows binary, counts binary"
 
@@ -166,10 +169,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     def in_ranges(frame: DataFrame, width: int, hash_type: type, with_places: bool) -> DataFrame:
         n = ranges(frame)
         packed = frame.mapInArrow(_pack(width, n, hash_type, with_places), _PACKED)
-        return packed.repartition(n, "range").sortWithinPartitions("range")
+        return packed.repartitionById(n, F.col("range")).sortWithinPartitions("range")
 
     hits = in_ranges(usable, BLOCK_WORDS, np.uint32, False).mapInArrow(_rows_with_hits, "row long").distinct()
-    shared = written(usable.join(written(hits, "hits"), "row", "left_semi"), "shared")
+    # With few hits, the texts without any stay where they are.
+    shared = written(usable.join(broadcast_if_small(written(hits, "hits"), BROADCAST_ROWS), "row", "left_semi"), "shared")
     repeats = in_ranges(shared, REPEAT_WORDS, np.uint64, True).mapInArrow(_repeated_places, "row long, places binary")
     cut = repeats.groupBy("row").agg(F.collect_list("places").alias("places"))
     name = "kept_text" if with_text else "kept_sha256"
@@ -178,7 +182,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         done = frame.select("key", "row", _kept_words(with_text)(F.col("text"), places).alias("k"))
         return done.select("key", "row", "k.n_words", "k.n_removed", F.col("k.text").alias(name))
 
-    changed = written(finished(shared.distinct().join(cut, "row"), F.col("places")), "changed").drop("key")
+    changed = written(finished(shared.join(cut, "row"), F.col("places")).distinct(), "changed").drop("key")
     whole = finished(rows, F.lit(None).cast("array<binary>"))
     both = whole.join(changed.toDF("row", "n", "removed", "left"), "row", "left")
     return both.select(
