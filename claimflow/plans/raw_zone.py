@@ -140,6 +140,24 @@ def quarantine_missing_ids(spark: SparkSession, root: str, quarantine_dir: str |
     return spark.read.parquet(target).select("path", "position", "reason", "source_system")
 
 
+# Paths take about a hundred bytes, so this many fixes take a few dozen megabytes.
+SUPPLIED_IDS = 200_000
+
+
+def latest_fixes(fixes: DataFrame) -> DataFrame:
+    """The id last supplied for each path and position, ties going to the greatest fix id."""
+    return fixes.groupBy("path", F.col("position").try_cast("int").alias("position")).agg(
+        F.max_by("claim_submission_id", F.struct("fixed_at", "fix_id")).alias("fixed_id")
+    )
+
+
+def with_supplied_ids(elements: DataFrame, fixes: DataFrame) -> DataFrame:
+    """All claim elements, those without an id carrying the one supplied later, if any."""
+    fixed = elements.join(broadcast_if_small(latest_fixes(fixes), SUPPLIED_IDS), ["path", "position"], "left")
+    supplied = F.col("claim").withField("claim_submission_id", F.col("fixed_id"))
+    return fixed.withColumn("claim", F.when(resolved_id().isNull(), supplied).otherwise(F.col("claim"))).drop("fixed_id")
+
+
 def reprocess_quarantine(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Normalise claims that landed without an id and have been given one since.
 
@@ -150,14 +168,8 @@ def reprocess_quarantine(spark: SparkSession, root: str, run_ts=None) -> DataFra
     fixes = read_table(spark, root, "quarantine_fixes")
     if run_ts is None:
         run_ts = next_run_stamp(max_timestamp((fixes, "fixed_at")))
-    latest = fixes.groupBy("path", F.col("position").try_cast("int").alias("position")).agg(
-        F.max_by("claim_submission_id", F.struct("fixed_at", "fix_id")).alias("fixed_id")
-    )
     unkeyed = _present(_elements(spark, root)).where(resolved_id().isNull())
-    fixed = unkeyed.join(latest, ["path", "position"]).withColumn(
-        "claim", F.col("claim").withField("claim_submission_id", F.col("fixed_id"))
-    )
-    return normalise_operator(fixed, run_ts, keep=("path", "position"))
+    return normalise_operator(with_supplied_ids(unkeyed, fixes), run_ts, keep=("path", "position"))
 
 
 def scan_raw_envelopes(spark: SparkSession, root: str, landed_date=None) -> DataFrame:

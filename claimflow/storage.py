@@ -44,9 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def run_name() -> str:
+    """A folder name that no other run has."""
+    return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/claimflow/{job}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return f"{checkpoint_root(spark)}/claimflow/{job}/{run_name()}"
 
 
 def version_folders(spark: SparkSession, table: str) -> list[str]:
