@@ -1,26 +1,26 @@
 """Landing captured API responses as they arrive on a stream.
 
 Pages of one fetch may arrive in different micro-batches and out of page
-order, so whether a page is kept depends on pages not yet seen.  Two small
-state tables carry that across micro-batches: ``seen`` holds the page
-facts of every arrived response (no bodies), ``pending`` the decoded pages
-whose decision still waits for an earlier page.  A page is decided once
-every earlier page of its fetch has arrived (or an earlier page already
-stopped the fetch); decided pages land or are dropped, undecided ones wait.
-
-A page whose earlier page never arrives is landed by ``land_waiting_pages``,
+order, so which pages are kept, and the day under which they land, depend on
+pages not yet seen.  Two state tables carry that across micro-batches: ``seen``
+holds the page facts of every arrived response (no bodies), ``pending`` the
+decoded pages of fetches that are not decided.  A fetch is decided once the
+page that stops it and all pages before that have arrived; then its pages land
+or are dropped together.
+
+A fetch whose missing page never arrives is landed by ``land_waiting_pages``,
 called once no more pages of the waiting fetches are expected.
 
-Each micro-batch republishes both state tables as new versions and lands
-only pages whose response id is not yet in the raw zone, so a replayed
-batch lands nothing twice.
+``seen`` is cut into parts by fetch, and a micro-batch reads and writes only
+the parts of its fetches.  Only pages whose response id is not yet in the raw
+zone land, so a replayed batch lands nothing twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow import storage
-from claimflow.operators.paging import PAGE_SIZE, apply_page_stop, landed_pages, page_flags
+from claimflow.operators.paging import FETCH, PAGE_SIZE, apply_page_stop, landed_pages, page_flags
 from claimflow.plans.responses import LANDED_COLUMNS, landing_rows
 from claimflow.sources.raw_zone import read_raw_zone, write_raw_zone
 from claimflow.sources.responses import route
@@ -31,17 +31,28 @@ FACT_COLUMNS = [
 ]
 
 
+def _add_facts(seen: DataFrame, facts: DataFrame) -> DataFrame:
+    return seen.unionByName(facts).dropDuplicates(["response_id"])
+
+
+def decided_pages(spark: SparkSession, state_dir: str, pages: DataFrame) -> DataFrame:
+    """``pages`` with the decision that all seen pages of their fetches give: ``decided`` once it is final."""
+    table = f"{state_dir}/seen"
+    parts = {r[0] for r in pages.select(storage.part_of("fetch_id", storage.KEY_PARTS)).distinct().collect()}
+    seen = storage.read_parts(spark, table, pages.select(*FACT_COLUMNS).schema, parts)
+    stops = F.bool_or(F.col("first_terminal") & F.col("complete")).over(Window.partitionBy(*FETCH))
+    decisions = apply_page_stop(seen).withColumn("decided", F.coalesce(stops, F.lit(False)))
+    return pages.join(decisions.select("response_id", "first_terminal", "kept", "fetch_started", "decided"), "response_id")
+
+
 def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame, state_dir: str, raw_root: str,
                      page_size: int = PAGE_SIZE) -> None:
     """Fold one micro-batch of responses into the page state and land decided pages."""
     flags = page_flags(route(batch, sources), page_size, keep_raw=True).persist()
     try:
-        seen_prev = storage.read_latest(spark, f"{state_dir}/seen")
         facts = flags.select(*FACT_COLUMNS)
-        seen = facts if seen_prev is None else seen_prev.select(*FACT_COLUMNS).unionByName(facts)
-        seen = seen.dropDuplicates(["response_id"])
-        seen_path = storage.publish(seen, f"{state_dir}/seen")
-        seen = spark.read.parquet(seen_path)
+        none = spark.createDataFrame([], facts.schema)
+        storage.rewrite_touched(f"{state_dir}/seen", facts, "fetch_id", facts.schema, _add_facts, none)
 
         pending_prev = storage.read_latest(spark, f"{state_dir}/pending")
         candidates = flags if pending_prev is None else pending_prev.unionByName(flags)
@@ -49,11 +60,9 @@ def land_micro_batch(spark: SparkSession, batch: DataFrame, sources: DataFrame,
         landed = read_raw_zone(spark, raw_root).select("response_id")
         candidates = candidates.join(landed, "response_id", "left_anti")
 
-        decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
-        with_decision = candidates.join(decided, "response_id", "inner")
-        write_raw_zone(landing_rows(landed_pages(with_decision.where(F.col("complete")))), raw_root)
-        waiting = with_decision.where(~F.col("complete")).select(*candidates.columns)
-        storage.publish(waiting, f"{state_dir}/pending")
+        with_decision = decided_pages(spark, state_dir, candidates)
+        write_raw_zone(landing_rows(landed_pages(with_decision.where("decided"))), raw_root)
+        storage.publish(with_decision.where("not decided").select(*candidates.columns), f"{state_dir}/pending")
     finally:
         flags.unpersist()
 
@@ -64,9 +73,7 @@ def land_waiting_pages(spark: SparkSession, state_dir: str, raw_root: str) -> No
     if waiting is None:
         return
     landed = read_raw_zone(spark, raw_root).select("response_id")
-    seen = storage.read_latest(spark, f"{state_dir}/seen")
-    decided = apply_page_stop(seen).select("response_id", "first_terminal", "kept", "complete", "fetch_started")
-    pages = waiting.join(landed, "response_id", "left_anti").join(decided, "response_id")
+    pages = decided_pages(spark, state_dir, waiting.join(landed, "response_id", "left_anti"))
     write_raw_zone(landing_rows(landed_pages(pages)), raw_root)
     storage.publish(waiting.limit(0), f"{state_dir}/pending")
 

@@ -91,6 +91,20 @@ def test_a_page_that_arrives_before_the_first_one_waits(spark, tmp_path):
         assert sorted(r[0] for r in read_raw_zone(spark, raw).select("response_id").collect()) == landed
 
 
+def test_pages_land_under_the_first_day_of_their_fetch(spark, tmp_path):
+    """The page that arrives last was fetched first, on the day before."""
+    first, second = (list(r) for r in ROWS[:2])
+    first[4], second[4] = second[4], first[4]
+    root = tables(spark, tmp_path / "in", [tuple(first), tuple(second)])
+    arrived, sources = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("api_responses", "claim_sources"))
+    state, raw = str(tmp_path / "state"), str(tmp_path / "raw")
+    for number in (1, 2):
+        land_micro_batch(spark, arrived.where(f"response_id = {number}"), sources, state, raw, page_size=2)
+    want = responses.fetch_and_land(spark, root, page_size=2)
+    assert bag(read_raw_zone(spark, raw).select(want.columns).collect()) == bag(want.collect())
+    assert {r["landed_date"] for r in want.collect()} == {DAY.date()} and want.count() == 2
+
+
 def test_a_page_whose_first_page_never_comes_lands_at_the_end(spark, tmp_path):
     root = tables(spark, tmp_path / "in", ROWS[1:])
     arrived, sources = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("api_responses", "claim_sources"))
