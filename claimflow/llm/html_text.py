@@ -30,13 +30,15 @@ _TOKEN = re.compile(
 )
 # Elements inside a line of text; all others begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-# Elements, and whole names in class, id or role, that never hold the article's own text.
+# Elements, and names in class, id or role, that never hold the article's own text.  In a name of several
+# parts, such as comment-list or site-footer, the first or last one tells, unless the name only speaks of them.
 _ASIDE = set("nav aside footer form button dialog menu iframe".split())
 _ASIDE_NAME = re.compile(
     r"ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav|navbar|navigation|newsletter|notice|promo|promos|promoted"
     r"|promotions?|related|share|sidebar|social|sponsor\w*",
     re.I,
 )
+_SPEAKS_OF = set("no not without with has hide category tag topic".split())
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 _EMPTY_TAG = re.compile(r"""(?:^|["'\s]|(?:^|\s)[^\s"'=]+)/\Z""")
 
@@ -82,9 +84,14 @@ def _kinds(tokens: list[tuple[str, str, str]]) -> list[str]:
     return out
 
 
+def _names_aside(name: str) -> bool:
+    parts = re.split("[-_]+", name.strip("-_"))
+    return parts[0].lower() not in _SPEAKS_OF and any(map(_ASIDE_NAME.fullmatch, (parts[0], parts[-1])))
+
+
 def _is_aside(name: str, attributes: str) -> bool:
     return name in _ASIDE or any(
-        key.lower() in ("class", "id", "role") and any(map(_ASIDE_NAME.fullmatch, value.strip("\"'").split()))
+        key.lower() in ("class", "id", "role") and any(map(_names_aside, value.strip("\"'").split()))
         for key, value in _ATTRIBUTE.findall(attributes)
     )
 

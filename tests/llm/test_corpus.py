@@ -238,6 +238,12 @@ def test_all_marked_parts_of_a_page_are_its_article(page, text):
     assert html_text.main_text(page, {}) == text
 
 
+@pytest.mark.parametrize("name", "comment-list ad-slot cookie-banner site-footer share_buttons newsletter-signup related-posts".split())
+def test_names_of_several_parts_mark_asides(name):
+    page = f'<article class="no-sidebar category-social"><p>Own text.</p><div class="x {name}">Other text.</div><p id="has-ads">More.</p></article>'
+    assert html_text.main_text(page, {}) == "Own text.\nMore."
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "é\r\n\r\n" + "x" * 200
     pages = spark.createDataFrame([(3, "u3", body), (1, "u\n1", body), (2, None, "small"), (4, "u4", "small"), (5, "u5", None)], "page_id int, url string, html string")
