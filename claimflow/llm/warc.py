@@ -6,9 +6,11 @@ through it to one nested row per capture.  A page whose payload another page
 already holds is a revisit record that refers to it and carries no payload.
 """
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,15 +96,16 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     ).text(folder)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields, in lower case, and content of every record, found by their lengths."""
-    at = 0
-    while (end := archive.find(b"\r\n\r\n", at)) >= 0:
-        lines = archive[at:end].decode().split(CRLF)[1:]
-        fields = {n.lower(): v for n, _, v in (line.partition(": ") for line in lines)}
-        size = int(fields["content-length"])
-        yield fields, archive[end + 4 : end + 4 + size]
-        at = end + 8 + size
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields, in lower case, and content of every record, read one after the other."""
+    while line := archive.readline():
+        if not line.strip():
+            continue
+        fields = {}
+        while line := archive.readline().decode().rstrip(CRLF):
+            name, _, value = line.partition(":")
+            fields[name.lower()] = value.lstrip()
+        yield fields, archive.read(int(fields["content-length"]))
 
 
 _RECORD = {
@@ -113,14 +116,18 @@ _FIELDS = ["warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to"
 
 
 def read_records(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
-    """One row per record; digest and size are those of the payload that was read."""
+    """One row per record; digest and size are those of the payload that was read.
+
+    A file may hold one gzip member, or one for each record as most archives
+    do.  It is unpacked record by record.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.string()] * 7 + [pa.int64(), pa.binary()]
         for batch in batches:
             for file in batch["content"]:
                 rows = []
-                for fields, content in parse_records(zlib.decompress(file.as_py(), wbits=47)):
+                for fields, content in parse_records(gzip.open(io.BytesIO(file.as_py()))):
                     payload = content.partition(b"\r\n\r\n")[2] if fields["warc-type"] == "response" else content
                     rows.append((
                         *map(fields.get, _FIELDS), hashlib.sha256(payload).hexdigest(), len(payload),

@@ -3,6 +3,7 @@
 Texts, credentials, pages and URLs here are invented for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
@@ -257,6 +258,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert first.response.payload_digest == digest and bytes(first.response.content).endswith(body.encode())
 
 
+def test_archives_with_one_member_per_record(spark, tmp_path):
+    records = [
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID:<{kind}>\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+        for kind, body in (("warcinfo", "a: b"), ("response", "HTTP/1.1 200 OK\r\n\r\n\r\n\r\npage\r\n"), ("metadata", ""))
+    ]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    got = {r.id: r for r in warc.read_records(spark, str(tmp_path)).collect()}
+    assert list(got) == ["<warcinfo>", "<response>", "<metadata>"]
+    assert got["<response>"].payload_digest == hashlib.sha256(b"\r\n\r\npage\r\n").hexdigest()
+
+
 def test_every_repeated_page_is_a_capture_of_its_own(spark, tmp_path):
     rows = [(1, "u", "x" * 200)] * 3 + [(None, "u", "x" * 200)] * 2 + [(None, "v", "small")] * 2 + [(1, "u", "y" * 200), (2, "u", "y" * 200)]
     warc.write_archives(spark.createDataFrame(rows, "page_id int, url string, html string"), str(tmp_path / "w"))
