@@ -3,7 +3,8 @@
 A page is a sequence of words and tags.  Words score 1, tags score what
 labelled pages teach: a tag that stands outside the article costs more than
 the words it could bring.  One linear scan finds the run with the highest
-sum.  Pages that mark their article themselves are the labelled ones.
+sum.  Pages that mark their article themselves are the labelled ones; their
+marks also tell which of their own words score.
 """
 
 import html
@@ -172,14 +173,32 @@ def learn_tag_scores(pages: DataFrame, body: str = "html", sample_pages: int = S
     return {r["kind"]: min(-0.1, TAG_SCALE * float(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5)))) for r in counts}
 
 
-def _best_run(tokens: list[tuple[str, str, str]], scores: dict[str, float]) -> tuple[int, int]:
+def _token_scores(
+    tokens: list[tuple[str, str, str]], places: list[tuple[int, int]], marked: bool, scores: dict[str, float]
+) -> Iterator[float]:
+    """What each token adds to a run.
+
+    Words of asides count nothing, nor do words outside the article where a
+    page marks it.  Such a page's tags cost nothing either: the marks tell
+    better than the tags where the article is.
+    """
+    for (_, name, text), kind, (article, aside) in zip(tokens, _kinds(tokens), places, strict=True):
+        if name:
+            yield 0.0 if marked or name in ("article", "main") else scores.get(kind, UNKNOWN_TAG)
+        elif marked:
+            yield WORD_SCORE * len(text.split()) if article >= 0 and aside <= article else 0.0
+        else:
+            # Some pages stand in one form as a whole.
+            yield WORD_SCORE * len(text.split()) if aside < 0 or tokens[aside][1] == "form" else 0.0
+
+
+def _best_run(scores: Iterator[float]) -> tuple[int, int]:
     """Start and end of the run of tokens with the highest sum."""
     best, low, high, total, start = 0.0, 0, 0, 0.0, 0
-    for i, ((_, name, text), kind) in enumerate(zip(tokens, _kinds(tokens), strict=True)):
+    for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
-        if name not in ("article", "main"):
-            total += scores.get(kind, UNKNOWN_TAG) if name else WORD_SCORE * len(text.split())
+        total += score
         if total > best:
             best, low, high = total, start, i + 1
     return low, high
@@ -193,7 +212,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     tokens = list(page_tokens(page or ""))
     places = _places(tokens)
     marked = any(article >= 0 for article, _ in places)
-    low, high = (0, len(tokens)) if marked else _best_run(tokens, scores)
+    low, high = _best_run(_token_scores(tokens, places, marked, scores))
     blocks, block = [], []
     for (_, name, text), (article, aside) in zip(tokens[low:high], places[low:high], strict=True):
         # An aside counts if it opened within the article.
