@@ -16,20 +16,26 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
+# User and password as a URL holds them.
+LOGIN = r"""[^\s:/@"'<>]{0,64}:[^\s/@"'<>]{3,128}"""
 # Parts that mean something only together.  Labels may end a longer name, as in DB_PASS or dbUser.
 # Values of eight characters or more after the labels of ASSIGN are secrets by themselves.
 WEAK_SECRET = (
     r"""(?i:pass|pwd|passphrase|credential|private_?key|secret_?access_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}"""
     r"""|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,7}(?![A-Za-z0-9+/_.=-])"""
     r"""|(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"""
+    rf"|(?<=://){LOGIN}(?=@)"
+    r"""|(?<=\x20-u\x20|\x20--user\x20)["']?[^\s:"']{1,64}:[^\s"']{3,128}"""
 )
 IDENTIFIER = (
     r"""(?i:user|username|login|account|client_?id|(?<!secret)(?<!secret_)access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,}"""
     rf"|{ACCESS}"
+    r"|\b(?:curl|wget)\b(?=[^\n]{0,200}\x20(?:-u|--user)\x20)"
 )
 ENDPOINT = (
     r"""(?i:host|hostname|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.:/_-]{4,}"""
-    r"""|\b(?:postgres|postgresql|mysql|mongodb|redis|amqp|amqps|ftp|sftp|s3)://[^\s"'<>]+"""
+    rf"""|\b(?:postgres|postgresql|mysql|mongodb|redis|amqp|amqps|ftp|sftp|s3)://(?!{LOGIN}@)[^\s"'<>]+"""
+    rf"|://(?={LOGIN}@)"
 )
 # Parts at most this many code points apart belong to one credential.
 SCOPE = 300
@@ -66,8 +72,9 @@ def _spans(text: Column, pattern: str, kind: int, keep=None, group: int = 0) ->
 
 
 def _looks_random(value: Column) -> Column:
-    """A labelled value, or a mix of digits and letters of both cases."""
-    return value.rlike("[:=]") | (value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]"))
+    """A labelled value that is no plain word after a colon, or a mix of digits and letters of both cases."""
+    labelled = value.rlike("[:=]") & ~value.rlike(r"^[A-Za-z_]+\x20*:\x20+[A-Za-z]?[a-z]+[.-]*$")
+    return labelled | (value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]"))
 
 
 def plain_secrets(text: Column) -> Column:
