@@ -35,6 +35,10 @@ THRESHOLD = 75
 MAX_PARTS = 48
 # Up to this many differences, pairs of parts give the signatures.
 PAIRS_UP_TO = 7
+# A small set often leaves two parts empty.  It is then split anew, up to so many times in all.
+SPLITS = 5
+# The lowest bits of a signature name its band.
+BAND_BITS = np.uint64(127)
 FIRST_PARTNERS = 16
 # At most so many numbers are broadcast to single out the texts to compare.
 HASH_SLOTS = 1 << 21
@@ -55,7 +59,7 @@ class Parts:
     """How the shingle domain is split for two neighbouring size bands."""
 
     def __init__(self, band: int):
-        self.band = band
+        self.band = np.uint64(band)
         differences = 2 * (BANDS[band + 1] - 1) // 7
         self.pairs = differences <= PAIRS_UP_TO
         self.parts = differences + 2 if self.pairs else max(differences + 1, min(2 * differences, MAX_PARTS))
@@ -63,36 +67,46 @@ class Parts:
         self.empty = differences == 0
         self.sketch_bits = max(64, 1 << (8 * differences - 1).bit_length()) if differences else 64
         self.edges = np.array([i * (1 << 64) // self.parts for i in range(self.used)], np.uint64)
-        self.whole = self.used == self.parts
-        self.end = None if self.whole else np.uint64(self.used * (1 << 64) // self.parts)
+        self.end = None if self.used == self.parts else np.uint64(self.used * (1 << 64) // self.parts)
         self.first, self.second = np.triu_indices(self.used, 1)
         count = len(self.first) if self.pairs else self.used
         self.names = mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 20))
 
-    def describe(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
-        """A sorted set's signatures (0: none), four bytes of each part's content, and parity sketch."""
-        if self.empty:
-            return np.empty(0, np.uint64), b"", b""
-        mixed = mix(shingles)
-        slots = (mixed >> np.uint64(65 - self.sketch_bits.bit_length())).astype(np.int64)
-        sketch = np.packbits((np.bincount(slots, minlength=self.sketch_bits) & 1).astype(np.uint8)).tobytes()
+    def _contents(self, shingles: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        """A hash of what a sorted set holds in each part; 0 for nothing."""
         cuts = np.searchsorted(shingles, self.edges)
-        end = len(shingles) if self.whole else np.searchsorted(shingles, self.end)
+        end = len(shingles) if self.end is None else np.searchsorted(shingles, self.end)
         sums = np.zeros(end + 1, np.uint64)
         np.cumsum(mixed[:end], out=sums[1:])
         ends = np.append(cuts[1:], end)
-        filled = ends > cuts
-        content = np.where(filled, mix(sums[ends] - sums[cuts]) | np.uint64(1 << 32), np.uint64(0))
-        parts = (content >> np.uint64(32)).astype(np.uint32).tobytes()
-        if self.pairs:
-            return mix(mix(content[self.first] + np.uint64(1)) + content[self.second] + self.names), parts, sketch
-        return np.where(filled, mix(content + self.names), np.uint64(0)), parts, sketch
+        return np.where(ends > cuts, mix(sums[ends] - sums[cuts]) | np.uint64(1), np.uint64(0))
 
-    def first_shared(self, one: np.ndarray, other: np.ndarray) -> int:
-        """The place of the first signature that two sets share, from their parts."""
-        same = one == other
-        shared = same[self.first] & same[self.second] if self.pairs else same & (one > 0)
-        return int(shared.argmax())
+    def signatures(self, shingles: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        """A sorted set's signatures; the band is in their lowest bits."""
+        if self.empty:
+            return np.empty(0, np.uint64)
+        content = self._contents(shingles, mixed)
+        if not self.pairs:
+            found = mix(content + self.names)[content > 0]
+            return found & ~BAND_BITS | self.band
+        found = []
+        for split in range(SPLITS):
+            names = self.names + np.uint64(split)
+            filled = (content[self.first] | content[self.second]) > 0
+            last = filled.all() or split == SPLITS - 1
+            signatures = mix(mix(content[self.first] + np.uint64(1)) + content[self.second] + names)
+            found.append(signatures if last else signatures[filled])
+            if last:
+                break
+            # Two sets that agree on a pair of empty parts both come here, and agree on a pair of the next split.
+            shingles = np.sort(mix(shingles + np.uint64(1)))
+            content = self._contents(shingles, mix(shingles))
+        return np.concatenate(found) & ~BAND_BITS | self.band
+
+    def sketch(self, mixed: np.ndarray) -> bytes:
+        """The parity of the set's shingles in each of ``sketch_bits`` slots."""
+        slots = (mixed >> np.uint64(65 - self.sketch_bits.bit_length())).astype(np.int64)
+        return np.packbits((np.bincount(slots, minlength=self.sketch_bits) & 1).astype(np.uint8)).tobytes()
 
 
 _parts: dict[int, Parts] = {}
@@ -116,41 +130,53 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(window_hashes(hashes[a:b], min(SHINGLE_WORDS, max(1, b - a))) + np.uint64(min(SHINGLE_WORDS, b - a)))
 
 
-_BAND = T.StructType([
-    T.StructField("band", T.IntegerType()), T.StructField("signatures", T.ArrayType(T.LongType())),
-    T.StructField("parts", T.BinaryType()), T.StructField("sketch", T.BinaryType()),
-])
-_SET = T.StructType([
-    T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-    T.StructField("own", _BAND), T.StructField("next", _BAND),
-])
+def _band_of(shingles: np.ndarray) -> int:
+    return int(np.searchsorted(BANDS, max(1, len(shingles)), "right")) - 1
+
+
+def _set_id(mixed: np.ndarray) -> int:
+    """A 64-bit name that equal sets share."""
+    return int(mix(np.array([mixed.sum(dtype=np.uint64)]) + np.uint64(len(mixed))).view(np.int64)[0])
 
 
-def _band_array(rows: list[tuple[int, np.ndarray, bytes, bytes]]) -> pa.Array:
-    ends = np.cumsum([0, *(len(r[1]) for r in rows)]).astype(np.int32)
-    flat = np.concatenate([r[1] for r in rows]) if rows else np.empty(0, np.uint64)
-    signatures = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+@F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("set_id", T.LongType()))
+def _measure(texts: pa.Array) -> pa.Array:
+    sets = [(len(shingles), _set_id(mix(shingles))) for shingles in shingle_sets(texts)]
     return pa.StructArray.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), signatures, *(pa.array([r[i] for r in rows], pa.binary()) for i in (2, 3))],
-        names=["band", "signatures", "parts", "sketch"],
+        [pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)], names=["n_shingles", "set_id"]
     )
 
 
-@F.arrow_udf(_SET)
-def _describe(texts: pa.Array) -> pa.Array:
-    sizes, names, own, above = [], [], [], []
+@F.arrow_udf(T.StructType().add("band", T.IntegerType()).add("own", T.BinaryType()).add("next", T.BinaryType()))
+def _sketches(texts: pa.Array) -> pa.Array:
+    """Each set's band and its sketches for this band and the next one."""
+    rows = []
     for shingles in shingle_sets(texts):
-        band = int(np.searchsorted(BANDS, max(1, len(shingles)), "right")) - 1
-        sizes.append(len(shingles))
-        names.append(int(mix(np.array([mix(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0]))
-        for level, rows in ((band, own), (band + 1, above)):
-            rows.append((level, *parts_of(level).describe(shingles)))
+        band, mixed = _band_of(shingles), mix(shingles)
+        rows.append((band, parts_of(band).sketch(mixed), parts_of(band + 1).sketch(mixed)))
+    kinds = [pa.int32(), pa.binary(), pa.binary()]
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), _band_array(own), _band_array(above)],
-        names=["n_shingles", "set_id", "own", "next"],
+        [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["band", "own", "next"]
     )
 
 
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The signatures of every set, once per task however many texts share it."""
+    seen = set()
+    for batch in batches:
+        ids, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for shingles in shingle_sets(batch["text"]):
+            mixed = mix(shingles)
+            name = _set_id(mixed)
+            if len(shingles) and name not in seen:
+                seen.add(name)
+                band = _band_of(shingles)
+                found += [parts_of(level).signatures(shingles, mixed) for level in (band, band + 1)]
+                ids.append(np.full(len(found[-1]) + len(found[-2]), name))
+        columns = [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))]
+        yield pa.RecordBatch.from_arrays(columns, names=["signature", "set_id"])
+
+
 @F.arrow_udf(T.BinaryType())
 def _shingle_bytes(texts: pa.Array) -> pa.Array:
     return pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
@@ -206,32 +232,24 @@ def _near(one: pa.Array, other: pa.Array, size: pa.Array, other_size: pa.Array)
 
 
 def _partners(most: int):
-    """Pairs from different components that can link: up to ``most`` for each set and signature.
-
-    A pair that shares several signatures comes up under the first one only.
-    """
+    """Pairs from different components that can link: up to ``most`` for each set and signature."""
 
     def pair(group: list[tuple]) -> Iterator[tuple[int, int, bool]]:
-        _, places, bands, ids, components, sizes, parts, sketches = zip(*group, strict=True)
+        _, ids, components, sizes, sketches = zip(*group, strict=True)
         if len(set(components)) < 2:
             return
-        band, components, sizes = parts_of(bands[0]), np.array(components), np.array(sizes)
-        parts = np.frombuffer(b"".join(parts), np.uint32).reshape(len(ids), -1)
+        components, sizes = np.array(components), np.array(sizes)
         sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)
         for i in range(1, len(ids)):
             differ = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             fit = np.flatnonzero((differ <= (sizes[:i] + sizes[i]) // 7) & (components[:i] != components[i]))
-            found = 0
-            for j in fit:
-                if band.first_shared(parts[i], parts[j]) == places[i]:
-                    found += 1
-                    if found > most:
-                        yield ids[i], ids[i], True
-                        break
-                    yield ids[j], ids[i], False
+            for j in fit[:most]:
+                yield ids[j], ids[i], False
+            if len(fit) > most:
+                yield ids[i], ids[i], True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["signature", "place", "band", "set_id", "component", "n_shingles", "parts", "sketch"]
+        names = ["signature", "set_id", "component", "n_shingles", "sketch"]
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in names), strict=True))
         for _, group in groupby(rows, key=lambda r: r[0]):
             found = list(pair(list(group)))
@@ -244,23 +262,28 @@ def _partners(most: int):
 
 def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
     """``node`` and ``component`` of every distinct set that links with another one."""
-    distinct = described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first(F.struct(*KEY, "n_shingles", "own", "next")).alias("s")
-    )
-    levels = written(distinct.select("set_id", "s.*"), "sets")
-    bands = levels.select("set_id", "n_shingles", F.explode(F.array("own", "next")).alias("b"))
-    bands = bands.select("set_id", "n_shingles", "b.*")
-    signed = bands.select("set_id", "band", F.posexplode("signatures").alias("place", "signature")).where("signature <> 0")
+    first = F.min(F.struct(*KEY, "n_shingles")).alias("s")
+    sets = written(described.where("n_shingles > 0").groupBy("set_id").agg(first).select("set_id", "s.*"), "sets")
+    signed = documents.select(F.col(text).alias("text")).mapInArrow(_sign, "signature long, set_id long")
     same = Window.partitionBy("signature")
-    shared = signed.withColumns({"a": F.min("set_id").over(same), "n": F.count("*").over(same)}).where("n > 1")
-    groups = written(shared.drop("n"), "signatures")
-
-    sketches = bands.select("set_id", "band", "n_shingles", "sketch")
-    edges = groups.where("a <> set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.max("band").alias("band"))
+    shared = signed.withColumns({"a": F.min("set_id").over(same), "z": F.max("set_id").over(same)}).where("a <> z")
+    groups = written(shared.drop("z").distinct(), "signatures")
+
+    # Only sets that share a signature need a sketch; it is far smaller than the text.
+    wanted = written(sets.join(groups.select("set_id").distinct(), "set_id"), "wanted")
+    bodies = _texts_of(wanted, documents, key, text).select(*KEY, _sketches("_text").alias("s")).dropDuplicates(KEY)
+    sketched = written(join_by_key(bodies.select(*KEY, "s.*"), wanted, "inner").drop(*KEY), "sketches")
+    levels = F.explode(F.array(
+        F.struct("band", F.col("own").alias("sketch")), F.struct((F.col("band") + 1).alias("band"), F.col("next").alias("sketch"))
+    )).alias("level")
+    sketches = sketched.select("set_id", "n_shingles", levels).select("set_id", "n_shingles", "level.*")
+
+    band = F.col("signature").bitwiseAND(F.lit(int(BAND_BITS))).cast("int")
+    edges = groups.where("a <> set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.max(band).alias("band"))
     for end in ("a", "b"):
-        edges = edges.join(sketches.toDF(end, "band", f"size_{end}", f"sketch_{end}"), [end, "band"])
+        edges = edges.join(sketches.toDF(end, f"size_{end}", "band", f"sketch_{end}"), [end, "band"])
     edges = written(edges.where(_near("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b"), "pairs")
-    links = _verified(edges, levels, documents, key, text)
+    links = _verified(edges, sets, documents, key, text)
     most = FIRST_PARTNERS
     while True:
         components = written(connected_components(links), "components")
@@ -270,11 +293,11 @@ def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str
             placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high").select("signature")
         )
-        rows = placed.join(open_groups, "signature").join(bands.drop("signatures"), ["set_id", "band"])
-        rows = rows.select("signature", "place", "band", "set_id", "component", "n_shingles", "parts", "sketch")
+        rows = placed.join(open_groups, "signature").withColumn("band", band).join(sketches, ["set_id", "band"])
+        rows = rows.select("signature", "set_id", "component", "n_shingles", "sketch")
         ordered = rows.repartition("signature").sortWithinPartitions("signature", "set_id")
-        pairs = written(ordered.mapInArrow(_partners(most), "a long, b long, more boolean"), "pairs")
-        new = _verified(pairs.where("not more").select("a", "b").distinct(), levels, documents, key, text)
+        pairs = written(ordered.mapInArrow(_partners(most), "a long, b long, more boolean").distinct(), "pairs")
+        new = _verified(pairs.where("not more").select("a", "b"), sets, documents, key, text)
         finished = pairs.where("more").isEmpty()
         if new.isEmpty() and finished:
             return components
@@ -287,16 +310,23 @@ def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str
         most *= 64
 
 
-def _verified(edges: DataFrame, levels: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The edges that hold in full; the shingles of their sets are made anew from the texts."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = written(levels.join(ends, "set_id").select("set_id", *KEY), "wanted")
-    # A bounded number of hash slots keeps most other texts out of the join.
+def _texts_of(wanted: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``text_key`` columns and ``_text`` of the wanted rows and of a few others.
+
+    A bounded number of hash slots is broadcast to keep most other texts out.
+    """
     slot = F.pmod("_hash", F.lit(HASH_SLOTS)).alias("slot")
     bodies = documents.select(*text_key(key, text), F.col(text).alias("_text")).withColumn("slot", slot)
-    bodies = bodies.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
-    sets = join_by_key(bodies, wanted, "inner").select("set_id", _shingle_bytes("_text").alias("shingles"))
-    return written(verify(edges, written(sets, "shingles")), "links")
+    return bodies.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
+def _verified(edges: DataFrame, sets: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The edges that hold in full; the shingles of their sets are made anew from the texts."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = written(sets.join(ends, "set_id").select("set_id", *KEY), "wanted")
+    bodies = join_by_key(_texts_of(wanted, documents, key, text), wanted, "inner")
+    shingles = bodies.select("set_id", _shingle_bytes("_text").alias("shingles"))
+    return written(verify(edges, written(shingles, "shingles")), "links")
 
 
 def near_duplicate_groups(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -304,10 +334,10 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str) -> DataFram
 
     Documents with equal sets share a component.  One without words has none.
     """
-    rows = documents.select(*text_key(key, text), _describe(F.col(text)).alias("set"))
+    rows = documents.select(*text_key(key, text), _measure(F.col(text)).alias("set"))
     described = written(rows.select(*KEY, "set.*"), "documents")
     components = similar_sets(described, documents, key, text)
-    placed = described.select(*KEY, "n_shingles", "set_id").join(components, F.col("set_id") == F.col("node"), "left")
+    placed = described.join(components, F.col("set_id") == F.col("node"), "left")
     return placed.select(
         *KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component")
     )

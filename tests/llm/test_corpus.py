@@ -84,6 +84,21 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(texts, documents, empty
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [1, 4, 5, 6, 7, 8, 9, 11, 12, 12]
 
 
+def test_small_linked_sets_share_a_signature_that_few_others_have():
+    r, held = np.random.default_rng(5), {}
+    for size in [*range(3, 28)] * 40:
+        one = r.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        other = one[: max(1, -(-3 * size // 4))]
+        signed = []
+        for shingles in (np.sort(one), np.sort(other)):
+            band = jaccard_join._band_of(shingles)
+            signed.append({int(x) for b in (band, band + 1) for x in jaccard_join.parts_of(b).signatures(shingles, jaccard_join.mix(shingles))})
+        assert len(other) == len(one) or signed[0] & signed[1]
+        for signature in signed[0]:
+            held[signature] = held.get(signature, 0) + 1
+    assert max(held.values()) <= 3
+
+
 def test_repeats_equal_a_comparison_of_all_windows(texts, documents, empty):
     words = [WORD.findall(t or "") for _, t in texts]
     first = {}
@@ -146,6 +161,21 @@ def test_secrets_with_prefixed_labels_and_short_values(spark):
     assert found == dict(enumerate([[s] for s in secrets.values()] + [[]] * len(alone)))
 
 
+def test_logins_in_urls_and_commands(spark):
+    # All credentials are made up for the test.
+    secrets = {
+        "postgres://maria:hunter22@db.example.org/x": "maria:hunter22",
+        "see https://:s3cr@example.org": ":s3cr",
+        "curl -s -u maria:hunter22 https://example.org": "maria:hunter22",
+        "boarding pass: required at host: counter": None,
+        "https://example.org:8080/a@b and run -u a:bcd": None,
+        "pwd=hunter22 postgres://db.example.org/x": "pwd=hunter22",
+    }
+    table = spark.createDataFrame(list(enumerate(secrets)), "doc_id int, text string")
+    found = {r.text: [r.text[s.start : s.end] for s in r.linked_secrets] for r in secret_scan.find_secrets(table).collect()}
+    assert found == {text: [secret] if secret else [] for text, secret in secrets.items()}
+
+
 def test_secrets_are_linked_wherever_they_stand_in_the_text(spark):
     # All credentials are made up for the test.
     key, long = "Ab1/" * 10, "private_key=" + "Ab1/" * 400
@@ -239,6 +269,13 @@ def test_all_marked_parts_of_a_page_are_its_article(page, text):
     assert html_text.main_text(page, {}) == text
 
 
+def test_marked_and_unmarked_pages_give_the_same_text(spark):
+    page = "<div><ul><li><a>Home</a></li></ul></div><{0}><h1>Title {1}</h1><p>Own text.</p></{0}><footer>more words than the article itself has</footer>"
+    rows = [(i, page.format("div" if i % 5 == 0 else "article", i)) for i in range(30)]
+    out = html_text.extract_main_text(spark.createDataFrame(rows, "page_id int, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {i: f"Title {i}\nOwn text." for i in range(30)}
+
+
 @pytest.mark.parametrize("name", "comment-list ad-slot cookie-banner site-footer share_buttons newsletter-signup related-posts".split())
 def test_names_of_several_parts_mark_asides(name):
     page = f'<article class="no-sidebar category-social"><p>Own text.</p><div class="x {name}">Other text.</div><p id="has-ads">More.</p></article>'
