@@ -77,7 +77,7 @@ def frequent_lines(documents: DataFrame, key: str, text: str, host: str, limit:
     held = rows.select(*KEY, "host", F.explode(F.array_distinct(F.transform(_with_words(F.col("lines")), _line_hash))).alias("line"))
     frequent = (
         held.groupBy("host", "line")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*KEY)).alias("first"))
+        .agg(F.count_distinct(F.struct(*KEY)).alias("n"), F.min(F.struct(*KEY)).alias("first"))
         .where(F.col("n") > limit)
         .select(F.col("host").alias("frequent_host"), F.col("line").alias("frequent_line"), "first")
     )
@@ -119,7 +119,7 @@ def judge_quality(
     """The key and measures of every document, with ``n_removed``, ``base_failed`` and ``kept``.
 
     Documents without a host count as one host's.  Rows repeated in full count
-    as documents of their own and get the same verdict.
+    as one document of their host and get the same verdict.
     """
     rows = documents.select(F.col(key), F.col(text).alias("_text"), *text_key(key, text, host))
     measured = text_measures(rows, "_text").drop("_text")

@@ -206,6 +206,13 @@ def test_texts_without_the_lines_that_a_host_repeats(spark, documents):
     assert bag(line_frequency.without_frequent_lines(documents).collect()) == bag(documents.collect())
 
 
+def test_a_repeated_row_does_not_make_its_lines_frequent(spark):
+    rows = [(1, "shared line", "a", "", "")] * 25 + [(2, "shared line", "a", "", ""), (None, "shared line", "a", "", "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert bag(line_frequency.without_frequent_lines(table).collect()) == bag(rows)
+    assert line_frequency.without_frequent_lines(table, limit=2).where("text = 'shared line'").count() == 1
+
+
 def test_packing_keeps_every_token(spark, documents, texts, empty):
     from tokenizers import Tokenizer
 
