@@ -160,7 +160,7 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_tag_scores(pages: DataFrame, body: str = "html", sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
     """Score of each kind of tag, from about ``sample_pages`` pages that mark their article.
 
-    Only tags seen at least five times count, so the result stays small.
+    Only tags seen at least five times in these pages count, so the result is bounded by the sample.
     """
     marked = pages.where(F.col(body).rlike("(?i)<(article|main)[ >]")).select(F.col(body).alias("html"))
     share = min(1.0, sample_pages / max(1, marked.count()))
@@ -168,7 +168,7 @@ def learn_tag_scores(pages: DataFrame, body: str = "html", sample_pages: int = S
     counts = (
         some.mapInArrow(_tag_counts, "kind string, inside long, outside long")
         .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .where("inside + outside >= 5").orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(5000).collect()
+        .where("inside + outside >= 5").collect()
     )
     return {r["kind"]: min(-0.1, TAG_SCALE * float(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5)))) for r in counts}
 
