@@ -11,12 +11,12 @@ Sets that share a signature are candidates.  A bit sketch of each set holds
 the parity of its shingles per slot; two sketches never differ in more bits
 than the sets differ in shingles, so it rules out most pairs without loss, and
 what remains is compared in full.  At first each set is compared with one
-leader per signature only; then sets that are still in different components
-are compared, a few partners at a time, until no pair is left untried.
+leader per signature only.  Then the sketches tell which sets may still link
+with one of another component; only these are compared in full, under the
+signature, and every step passes on at most as many rows as it reads.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,10 @@ PAIRS_UP_TO = 7
 SPLITS = 5
 # The lowest bits of a signature name its band.
 BAND_BITS = np.uint64(127)
-FIRST_PARTNERS = 16
+# So many of a set's smallest signatures tell whether two sets already meet under another one.
+LOWEST = 8
+# Sketches compared at a time.
+BLOCK = 1 << 16
 # At most so many numbers are broadcast to single out the texts to compare.
 HASH_SLOTS = 1 << 21
 
@@ -231,33 +234,77 @@ def _near(one: pa.Array, other: pa.Array, size: pa.Array, other_size: pa.Array)
     ], pa.bool_())
 
 
-def _partners(most: int):
-    """Pairs from different components that can link: up to ``most`` for each set and signature."""
-
-    def pair(group: list[tuple]) -> Iterator[tuple[int, int, bool]]:
-        _, ids, components, sizes, sketches = zip(*group, strict=True)
-        if len(set(components)) < 2:
-            return
-        components, sizes = np.array(components), np.array(sizes)
-        sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)
-        for i in range(1, len(ids)):
-            differ = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            fit = np.flatnonzero((differ <= (sizes[:i] + sizes[i]) // 7) & (components[:i] != components[i]))
-            for j in fit[:most]:
-                yield ids[j], ids[i], False
-            if len(fit) > most:
-                yield ids[i], ids[i], True
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["signature", "set_id", "component", "n_shingles", "sketch"]
-        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in names), strict=True))
-        for _, group in groupby(rows, key=lambda r: r[0]):
-            found = list(pair(list(group)))
-            if found:
-                columns = zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.bool_()), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in columns], names=["a", "b", "more"])
-
-    return run
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one signature after the other, from rows sorted by it."""
+    held, last = [], None
+    for batch in batches:
+        signatures = batch["signature"].to_numpy()
+        starts = np.flatnonzero(np.diff(signatures, prepend=signatures[:1])).tolist()
+        for a, b in zip([0, *starts], [*starts, len(signatures)], strict=True):
+            if a == b:
+                continue
+            if held and signatures[a] != last:
+                yield held[0] if len(held) == 1 else pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = signatures[a]
+    if held:
+        yield held[0] if len(held) == 1 else pa.concat_batches(held)
+
+
+def _candidates(group: pa.RecordBatch, components: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of one signature, each with the rows of other components that it can link with.
+
+    Every such pair comes once, but for those that meet under a smaller
+    signature.  ``components`` is read anew for each row, so the caller may
+    merge some on the way.
+    """
+    _, names, counts = np.unique(components, return_inverse=True, return_counts=True)
+    if len(counts) < 2:
+        return
+    # The largest component comes first; its rows need no look at each other.
+    order = np.lexsort((names, -counts[names]))
+    sizes = group["n_shingles"].to_numpy()[order]
+    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(order), -1)[order]
+    lowest = group["lowest"].flatten().to_numpy().reshape(len(order), -1)[order]
+    signature = group["signature"][0].as_py()
+    for i in range(counts.max(), len(order)):
+        smaller = lowest[i][lowest[i] < signature]
+        for at in range(0, i, BLOCK):
+            to = min(i, at + BLOCK)
+            differ = np.bitwise_count(sketches[at:to] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            near = (differ <= (sizes[at:to] + sizes[i]) // 7) & (components[order[at:to]] != components[order[i]])
+            found = at + np.flatnonzero(near)
+            if len(found) and len(smaller):
+                found = found[~np.isin(lowest[found], smaller).any(axis=1)]
+            if len(found):
+                yield order[i], order[found]
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that, by size and sketch, can link with one of another component under their signature."""
+    for group in _groups(batches):
+        wanted = np.zeros(group.num_rows, bool)
+        for one, others in _candidates(group, group["component"].to_numpy()):
+            wanted[one] = wanted[others] = True
+        if wanted.any():
+            yield group.filter(pa.array(wanted))
+
+
+def _join_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between components under each signature: one for each two that it joins."""
+    for group in _groups(batches):
+        ids, components = group["set_id"].to_numpy(), group["component"].to_numpy().copy()
+        sets, a, b = group["shingles"], [], []
+        for one, others in _candidates(group, components):
+            own = np.frombuffer(sets[one].as_buffer(), np.uint64)
+            for other in others:
+                if components[one] != components[other] and _linked(own, np.frombuffer(sets[other].as_buffer(), np.uint64)):
+                    a.append(ids[one])
+                    b.append(ids[other])
+                    components[components == components[one]] = components[other]
+        if a:
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -284,30 +331,33 @@ def similar_sets(described: DataFrame, documents: DataFrame, key: str, text: str
         edges = edges.join(sketches.toDF(end, f"size_{end}", "band", f"sketch_{end}"), [end, "band"])
     edges = written(edges.where(_near("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b"), "pairs")
     links = _verified(edges, sets, documents, key, text)
-    most = FIRST_PARTNERS
-    while True:
-        components = written(connected_components(links), "components")
-        placed = groups.drop("a").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-        open_groups = (
-            placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high").select("signature")
-        )
-        rows = placed.join(open_groups, "signature").withColumn("band", band).join(sketches, ["set_id", "band"])
-        rows = rows.select("signature", "set_id", "component", "n_shingles", "sketch")
-        ordered = rows.repartition("signature").sortWithinPartitions("signature", "set_id")
-        pairs = written(ordered.mapInArrow(_partners(most), "a long, b long, more boolean").distinct(), "pairs")
-        new = _verified(pairs.where("not more").select("a", "b"), sets, documents, key, text)
-        finished = pairs.where("more").isEmpty()
-        if new.isEmpty() and finished:
-            return components
-        links = links.unionByName(new)
-        if finished:
-            return connected_components(links)
-        # Only signatures of sets with partners left to try are looked at again.
-        open_sets = pairs.where("more").select(F.col("b").alias("set_id")).distinct()
-        groups = written(groups.join(groups.join(open_sets, "set_id").select("signature").distinct(), "signature"), "signatures")
-        most *= 64
+    components = written(connected_components(links), "components")
+    new = _links_between(components, groups.drop("a").withColumn("band", band), sketches, sets, documents, key, text)
+    return components if new.isEmpty() else connected_components(links.unionByName(new))
+
+
+def _links_between(
+    components: DataFrame, groups: DataFrame, sketches: DataFrame, sets: DataFrame, documents: DataFrame, key: str, text: str
+) -> DataFrame:
+    """Links that join all components whose sets link under some signature."""
+    placed = groups.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+    open_groups = (
+        placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high").select("signature")
+    )
+    signed = placed.join(open_groups, "signature").groupBy("set_id", "component", "band")
+    signed = signed.agg(F.sort_array(F.collect_set("signature")).alias("all"))
+    lowest = F.transform(F.sequence(F.lit(0), F.lit(LOWEST - 1)), lambda k: F.get("all", F.least(k, F.size("all") - 1)))
+    rows = signed.join(sketches, ["set_id", "band"]).withColumn("lowest", lowest)
+    rows = rows.select(F.explode("all").alias("signature"), "set_id", "component", "n_shingles", "sketch", "lowest")
+    undecided = written(_by_signature(rows).mapInArrow(_undecided, rows.schema), "undecided")
+    shingles = _shingles_of(undecided.select("set_id").distinct(), sets, documents, key, text).dropDuplicates(["set_id"])
+    return written(_by_signature(undecided.join(shingles, "set_id")).mapInArrow(_join_components, "a long, b long"), "links")
+
+
+def _by_signature(rows: DataFrame) -> DataFrame:
+    return rows.repartition("signature").sortWithinPartitions("signature", "set_id")
 
 
 def _texts_of(wanted: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -320,13 +370,17 @@ def _texts_of(wanted: DataFrame, documents: DataFrame, key: str, text: str) -> D
     return bodies.join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
 
 
+def _shingles_of(ids: DataFrame, sets: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``set_id`` and ``shingles`` of the sets named, made anew from the texts."""
+    wanted = written(sets.join(ids, "set_id").select("set_id", *KEY), "wanted")
+    bodies = join_by_key(_texts_of(wanted, documents, key, text), wanted, "inner")
+    return written(bodies.select("set_id", _shingle_bytes("_text").alias("shingles")), "shingles")
+
+
 def _verified(edges: DataFrame, sets: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The edges that hold in full; the shingles of their sets are made anew from the texts."""
+    """The edges that hold in full."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = written(sets.join(ends, "set_id").select("set_id", *KEY), "wanted")
-    bodies = join_by_key(_texts_of(wanted, documents, key, text), wanted, "inner")
-    shingles = bodies.select("set_id", _shingle_bytes("_text").alias("shingles"))
-    return written(verify(edges, written(shingles, "shingles")), "links")
+    return written(verify(edges, _shingles_of(ends, sets, documents, key, text)), "links")
 
 
 def near_duplicate_groups(documents: DataFrame, key: str, text: str) -> DataFrame:

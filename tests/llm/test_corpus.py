@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,6 +233,22 @@ def test_packing_keeps_every_token(spark, documents, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_sets_that_share_signatures_hand_on_no_more_rows_than_they_have():
+    # Six hundred sets that all look alike by their sketches, each a component of its own, under forty signatures.
+    ids = np.arange(600)
+    made = 0
+    for signature in range(40):
+        columns = {
+            "signature": np.full(600, signature), "set_id": ids, "component": ids, "n_shingles": np.full(600, 100),
+        }
+        batch = pa.table({k: pa.array(v, pa.int64()) for k, v in columns.items()} | {
+            "sketch": pa.array([bytes(64)] * 600), "lowest": pa.array([list(range(8))] * 600, pa.list_(pa.int64())),
+        }).combine_chunks().to_batches()[0]
+        found = list(jaccard_join._undecided(iter([batch.slice(0, 250), batch.slice(250)])))
+        made += sum(b.num_rows for b in found)
+    assert made == 600
+
+
 def test_languages(spark, empty):
     words = {"aa": "lorem ipsum dolor", "bb": "quark zyx wyvern"}
     r = random.Random(3)
