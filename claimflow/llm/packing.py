@@ -1,10 +1,9 @@
 """Packing tokenized documents into fixed-length sequences.
 
-Every task packs its own pieces best-fit, largest first.  Sequences that are
-nearly full are final; underfull ones go on as single items to a round with an
-eighth of the tasks, where they are merged best-fit again, and so on up to
-one task.  A task hands on a bounded number of pieces, those of its emptiest
-sequences, so no round outgrows a task.
+All pieces are packed best-fit, largest first.  Such a packing depends only on
+how many pieces there are of each length, so it is planned from these few
+counts.  The plan says where the first, second, ... piece of a length goes, and
+every piece finds its place there by its number among those of its length.
 """
 
 import os
@@ -15,19 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimflow.llm.tables import written
 from claimflow.llm.text_arrays import text_slices
+from claimflow.sources.tables import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-# Free places up to which a sequence counts as full.
-NEARLY_FULL = 8
-FAN_IN = 8
-PIECES_HANDED_ON = 20_000
+# The number of pieces before each task's, by length, is broadcast up to so many rows.
+COUNTS_BROADCAST = 1_000_000
 
 PIECE = [
     ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()),
@@ -168,90 +166,83 @@ def pieces_column(documents: DataFrame, text: Column, tokenizer_file: str, size:
     return pieces.asNondeterministic()(text)
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin and offset of each item and fill of each bin, largest items first.
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Where the pieces of each length go, given how many there are of each.
 
-    An item goes to the bin with the least room that holds it.
+    A piece goes to the sequence with the least room that holds it, largest
+    pieces first.  Each run ``(length, first, end, sequence, each, offset)``
+    puts the pieces numbered from ``first`` to before ``end`` into sequences
+    from ``sequence`` on, ``each`` into one, starting at ``offset``.
     """
-    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    fills: list[int] = []
+    runs, sequences = [], 0
     with_room = defaultdict(list)
     rooms = 0
-    for item in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[item])
-        fitting = rooms >> length
-        if fitting:
-            room = length + (fitting & -fitting).bit_length() - 1
-            at = with_room[room].pop()
-            if not with_room[room]:
-                rooms &= ~(1 << room)
-        else:
-            room, at = capacity, len(fills)
-            fills.append(0)
-        bins[item], offsets[item] = at, fills[at]
-        fills[at] += length
-        if room > length:
-            with_room[room - length].append(at)
-            rooms |= 1 << (room - length)
-    return bins, offsets, np.array(fills, np.int64)
-
-
-def _pack_task(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Pack one task's rows; rows that share a ``sequence_id`` stay together as one item."""
-    rows = [b for b in batches if b.num_rows]
-    if not rows:
-        return
-    table = pa.Table.from_batches(rows)
-    length = table["length"].to_numpy()
-    given = table["sequence_id"].to_numpy(zero_copy_only=False)
-    offset = table["offset"].to_numpy()
-    names, item = np.unique(given, return_inverse=True)
-    sizes = np.bincount(item, weights=length).astype(np.int64)
-    bins, starts, fills = best_fit(sizes, capacity)
-    # A sequence takes the smallest name among its items, whatever their order.
-    name = np.full(len(fills), np.iinfo(np.int64).max)
-    np.minimum.at(name, bins, names)
-    order = np.argsort(fills, kind="stable")
-    handed = np.cumsum(np.bincount(bins[item], minlength=len(fills))[order]) <= PIECES_HANDED_ON
-    final = fills >= capacity - NEARLY_FULL
-    final[order[~handed]] = True
-    new = {"sequence_id": name[bins[item]], "offset": offset + starts[item], "final": final[bins[item]]}
-    for column, values in new.items():
-        table = table.set_column(table.schema.get_field_index(column), column, pa.array(values))
-    yield from table.to_batches()
+    for length, count in sorted(counts.items(), reverse=True):
+        first = 0
+        while first < count:
+            left, fitting = count - first, rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                start, alike = with_room[room].pop()
+            else:
+                room = capacity
+                start, alike = sequences, -(-left // (room // length if length else left))
+                sequences += alike
+            each = min(left, room // length if length else left)
+            taken = min(alike, left // each)
+            runs.append((length, first, first + taken * each, start, each, capacity - room))
+            first += taken * each
+            with_room[room - each * length].append((start, taken))
+            if alike > taken:
+                with_room[room].append((start + taken, alike - taken))
+            for changed in (room, room - each * length):
+                rooms = rooms | 1 << changed if with_room[changed] else rooms & ~(1 << changed)
+    return runs
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number a task's rows of each length in ``offset``."""
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        counts = np.bincount(lengths, minlength=len(seen))
+        seen = np.pad(seen, (0, len(counts) - len(seen)))
+        order = np.argsort(lengths, kind="stable")
+        numbers = np.empty(len(lengths), np.int64)
+        numbers[order] = np.arange(len(lengths)) + (seen - np.cumsum(counts) + counts)[lengths[order]]
+        seen += counts
+        yield batch.set_column(batch.schema.get_field_index("offset"), "offset", pa.array(numbers))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of at most ``capacity``.
 
-    Input columns of these names, or named ``final``, are replaced.
+    Input columns of these names are replaced.
     """
-    own = ["sequence_id", "offset", "final"]
-    columns = [f"`{c}`" for c in pieces.columns if c not in own]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_task(batches, capacity)
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return written(rows.mapInArrow(pack, rows.schema), "packing")
-
-    # Scans deal out rows alike on every attempt, so these names last.
-    state = packed(pieces.select(
-        *columns, F.monotonically_increasing_id().alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"), F.lit(False).alias("final"),
-    ))
-    done = [state.where("final")]
-    tasks = max(1, state.rdd.getNumPartitions())
-    while True:
-        tasks = -(-tasks // FAN_IN)
-        state = packed(state.where("not final").repartition(tasks, "sequence_id"))
-        done.append(state if tasks == 1 else state.where("final"))
-        if tasks == 1:
-            break
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out.drop("final")
+    columns = [f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset")]
+    # Until they are placed, pieces carry their task and their number there.
+    named = pieces.select(
+        *columns, F.spark_partition_id().cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    numbered = written(named.mapInArrow(_number, named.schema), "packing")
+    counts = written(numbered.groupBy("length", "sequence_id").agg(F.count("*").alias("n")), "lengths")
+    earlier = Window.partitionBy("length").orderBy("sequence_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(F.struct("length", "sequence_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n")).alias("_before"))
+    # One row for each length, so never more than a sequence has places.
+    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    runs = pieces.sparkSession.createDataFrame(
+        best_fit(totals, capacity), "length long, first long, end long, sequence long, each long, offset long"
+    ).select(F.struct("*").alias("_run"))
+
+    task = (F.col("length") == F.col("_before.length")) & (F.col("sequence_id") == F.col("_before.sequence_id"))
+    number = F.col("offset") + F.col("_before.n")
+    run = (F.col("length") == F.col("_run.length")) & (number >= F.col("_run.first")) & (number < F.col("_run.end"))
+    placed = numbered.join(broadcast_if_small(before, COUNTS_BROADCAST), task).join(F.broadcast(runs), run)
+    at = number - F.col("_run.first")
+    return placed.select(
+        *columns, (F.col("_run.sequence") + F.expr("(offset + _before.n - _run.first) DIV _run.each")).alias("sequence_id"),
+        (F.col("_run.offset") + at % F.col("_run.each") * F.col("length")).alias("offset"),
+    )
 
 
 def pack_documents(
@@ -263,10 +254,10 @@ def pack_documents(
     Columns: those of ``documents`` but the text, then ``piece``, ``start``,
     ``length``, ``ids_crc32``, ``ids`` (only with ``with_ids``),
     ``sequence_id`` and ``offset``; input columns of these names, or named
-    ``final`` or ``piece_number``, are replaced.  A NULL or empty text is one
+    ``piece_number``, are replaced.  A NULL or empty text is one
     piece that holds the end id alone.
     """
-    added = [n for n, _ in PIECE] + ["sequence_id", "offset", "final", "piece_number", text]
+    added = [n for n, _ in PIECE] + ["sequence_id", "offset", "piece_number", text]
     kept = [f"`{c}`" for c in documents.columns if c not in added]
     pieces = documents.select(
         *kept, F.inline(pieces_column(documents, F.col(text), tokenizer_file, capacity, with_ids))

@@ -233,6 +233,30 @@ def test_packing_keeps_every_token(spark, documents, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_packing_merges_underfull_sequences_of_all_tasks(spark):
+    # Pairs fill a sequence, but a task holds only one half of each pair.
+    halves = spark.range(100_000).select("id", F.when(F.col("id") < 50_000, 1100).otherwise(948).cast("long").alias("length"))
+    packed = packing.pack_pieces(halves.repartitionByRange(4, "id")).groupBy("sequence_id")
+    sequences = packed.agg(F.sum("length").alias("fill"), F.sort_array(F.collect_list("offset")).alias("at"))
+    assert [tuple(r) for r in sequences.groupBy("fill", "at").count().collect()] == [(2048, [0, 1100], 50_000)]
+
+
+def test_best_fit_plans_each_piece_once_without_gaps():
+    lengths = random.Random(3).choices(range(2049), k=5000)
+    counts = {n: lengths.count(n) for n in set(lengths)}
+    taken, numbers = {}, {}
+    for length, first, end, sequence, each, offset in packing.best_fit(counts, 2048):
+        assert first == numbers.get(length, 0)
+        numbers[length] = end
+        for k in range(end - first):
+            taken.setdefault(sequence + k // each, []).append((offset + k % each * length, length))
+    assert numbers == counts
+    for pieces in taken.values():
+        ends = [0, *(a + n for a, n in sorted(pieces))]
+        assert [a for a, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 2048
+    assert len(taken) <= 1.01 * sum(lengths) / 2048 + 1
+
+
 def test_sets_that_share_signatures_hand_on_no_more_rows_than_they_have():
     # Six hundred sets that all look alike by their sketches, each a component of its own, under forty signatures.
     ids = np.arange(600)
