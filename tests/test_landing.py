@@ -11,6 +11,7 @@ import pytest
 
 from claimflow.plans import jobs, raw_zone, responses, staging
 from claimflow.schemas import CURRENT_SCHEMA, LANDED_FILE_SCHEMA, RESPONSE_SCHEMA, SOURCE_SCHEMA, STAGING_SCHEMA
+from claimflow.sources import raw_zone as zone
 from claimflow.sources.raw_zone import read_raw_zone
 from claimflow.streaming.intake import stamped_by_landing
 from claimflow.streaming.landing import land_micro_batch, land_waiting_pages
@@ -62,6 +63,20 @@ def test_every_landed_page_is_one_json_file(spark, tmp_path):
     assert {f: f.read_bytes() for f in files} == before
 
 
+def test_few_tasks_list_the_folders_of_many_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zone, "LISTING_TASKS", 4)
+    row = ["'{}' AS value", "'provider' AS feed", "'NORTH' AS source_name", "DATE'2026-03-01' AS landed_date", "id AS response_id"]
+    zone.write_raw_zone(spark.range(0, 40, 1, 2).selectExpr(*row), str(tmp_path))
+    before = spark.conf.get(zone._LISTING)
+    spark.sparkContext.setJobGroup("listing", "")
+    landed = read_raw_zone(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(s).numTasks for s in stages] == [4]
+    assert landed.count() == 40 and spark.conf.get(zone._LISTING) == before
+
+
 def test_claims_are_normalised_from_the_landed_files(spark, tmp_path):
     root = tables(spark, tmp_path, ROWS)
     got = jobs.land_and_normalise(spark, root, "2026-03-02T04:30:00Z", page_size=2)
