@@ -221,7 +221,7 @@ def land_and_normalise(
     The run stamp defaults to the first four-hourly one after the last capture.
     """
     work = work_dir or storage.new_work_dir(spark, "land_and_normalise")
-    response_plans.land_envelopes(spark, root, f"{work}/raw_zone", page_size)
+    response_plans.write_envelopes(spark, root, f"{work}/raw_zone", page_size)
     if run_ts is None:
         run_ts = next_run_stamp(max_timestamp((read_table(spark, root, "api_responses"), "fetched_at")))
     return normalise_raw_zone(spark, read_raw_zone(spark, f"{work}/raw_zone"), f"{work}/normalised", run_ts)

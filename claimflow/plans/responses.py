@@ -239,10 +239,15 @@ def landing_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def write_envelopes(spark: SparkSession, root: str, raw_root: str, page_size: int = PAGE_SIZE) -> None:
+    """Land every kept, non-empty, non-failed page in the raw zone."""
+    write_raw_zone(landing_rows(paged(_routed(spark, root), page_size, keep_raw=True)), raw_root)
+
+
 def land_envelopes(spark: SparkSession, root: str, raw_root: str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Land every kept, non-empty, non-failed page in the raw zone and list them."""
     target = raw_root or storage.new_work_dir(spark, "raw_zone")
-    write_raw_zone(landing_rows(paged(_routed(spark, root), page_size, keep_raw=True)), target)
+    write_envelopes(spark, root, target, page_size)
     return read_raw_zone(spark, target).select(*LANDED_COLUMNS)
 
 

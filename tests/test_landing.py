@@ -90,6 +90,15 @@ def test_claims_are_normalised_from_the_landed_files(spark, tmp_path):
     ]
 
 
+def test_pages_are_not_listed_between_landing_and_normalising(spark, tmp_path, monkeypatch):
+    def listed(*_):
+        raise AssertionError("the list of landed pages is not used here")
+
+    monkeypatch.setattr(responses, "read_raw_zone", listed)
+    root = tables(spark, tmp_path, ROWS)
+    assert jobs.land_and_normalise(spark, root, "2026-03-02T04:30:00Z", page_size=2).count() == 4
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[4:]])
 def test_a_run_that_lands_nothing_is_empty(spark, tmp_path, rows):
     root = tables(spark, tmp_path, rows)
