@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.schemas import KEY
 from claimflow.sources.tables import as_staging, broadcast_if_small
-
-
-# Claim ids are short, so this many take a few dozen megabytes.
-BROADCAST_KEYS = 500_000
+from claimflow.storage import BROADCAST_KEYS
 
 
 def batch_keys(batch: DataFrame, key: str = KEY) -> DataFrame:

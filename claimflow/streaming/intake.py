@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimflow import storage
 from claimflow.operators.normalise import normalise_claims
-from claimflow.operators.upsert import BROADCAST_KEYS, delete_by_key
+from claimflow.operators.upsert import delete_by_key
 from claimflow.operators.versions import latest_per_key
 from claimflow.plans.jobs import load_batch, refresh_claims
 from claimflow.plans.params import max_timestamp, next_run_stamp
@@ -88,7 +88,8 @@ def stamped_by_landing(files: DataFrame, base: _dt.datetime) -> DataFrame:
     later by one microsecond per distinct landing time, so a claim from a
     later-landed file wins over the same key from an earlier one.  The batch's
     distinct landing times are ranked within their hour, after the count of
-    all earlier hours, so no task ranks the times of a whole first run.
+    all earlier hours, so no task ranks the times of a whole first run.  The
+    ranks are sent to the files, whose contents are far larger.
     """
     times = files.select("landed_at", F.date_trunc("hour", "landed_at").alias("hour")).distinct()
     hours = times.groupBy("hour").agg(F.count("*").alias("n"))
@@ -96,7 +97,9 @@ def stamped_by_landing(files: DataFrame, base: _dt.datetime) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("hour").orderBy("landed_at"))
     ranks = times.withColumn("place", place).join(hours.select("hour", before.alias("before")), "hour")
     ranks = ranks.select("landed_at", (F.col("before") + F.col("place") - 1).alias("_rank"))
-    ranked = files.select("path", "landed_at", "content").join(ranks, "landed_at")
+    ranked = files.select("path", "landed_at", "content").join(
+        broadcast_if_small(ranks, storage.BROADCAST_KEYS), "landed_at"
+    )
     claims = explode_claims(parse_envelopes(ranked), keep=("_rank",))
     stamp = F.timestamp_micros(F.lit(_micros(base)) + F.col("_rank"))
     return normalise_claims(claims.withColumn("_stamp", stamp), F.col("_stamp"), keep_lineage=True)
@@ -202,7 +205,7 @@ def merge_latest(current: DataFrame, rows: DataFrame) -> DataFrame:
     Idempotent: merging the same rows again changes nothing.
     """
     fresh = as_staging(rows)
-    keys = broadcast_if_small(fresh.select(KEY).distinct(), BROADCAST_KEYS)
+    keys = broadcast_if_small(fresh.select(KEY).distinct(), storage.BROADCAST_KEYS)
     touched = current.select(*STAGING_COLUMNS).join(keys, KEY, "left_semi")
     merged = latest_per_key(touched.unionByName(fresh))
     kept = delete_by_key(current.select(*CURRENT_COLUMNS), fresh)

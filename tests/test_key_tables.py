@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from claimflow import storage
+from claimflow.operators.upsert import upsert
 from claimflow.plans import jobs, staging
 from claimflow.schemas import CURRENT_COLUMNS, CURRENT_SCHEMA, KEY, LANDED_FILE_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from claimflow.streaming import intake
@@ -62,6 +63,38 @@ def test_a_load_rewrites_only_the_parts_of_its_claims(spark, tmp_path):
     assert storage.committed_versions(spark, current) == versions
 
 
+def test_a_large_load_takes_few_keys_at_a_time(spark, tmp_path, monkeypatch):
+    table, key_counts = f"{tmp_path}/staging", []
+
+    def change(old, new):
+        key_counts.append(new.select(KEY).distinct().count())
+        return upsert(old, new)
+
+    def load(rows):
+        storage.rewrite_touched(table, spark.createDataFrame(rows, STAGING_SCHEMA), KEY, STAGING_SCHEMA, change, spark.createDataFrame([], STAGING_SCHEMA))
+
+    load([row(f"K{i}", 1) for i in range(300)] + [row(None, 1)])
+    monkeypatch.setattr(storage, "BROADCAST_KEYS", 50)
+    key_counts.clear()
+    new = [row(f"K{i}", 2) for i in range(100, 400)] + [row("K150", 2), row(None, 2)]
+    load(new)
+    assert len(key_counts) < storage.KEY_PARTS and max(key_counts) <= 51 and sum(key_counts) == 301
+    want = [row(f"K{i}", 1) for i in range(100)] + [row(None, 1)] + new
+    assert short(storage.read_latest(spark, table)) == short(spark.createDataFrame(want, STAGING_SCHEMA))
+    assert len(storage.committed_versions(spark, table)) == 2
+
+
+def test_files_stay_in_place_when_stamped(spark):
+    files = spark.createDataFrame([], LANDED_FILE_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = intake.stamped_by_landing(files, dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [landed_at" in plan
+
+
 def test_raw_to_current(spark, tmp_path):
     """K is replaced by the landed version, STAY keeps its row, LATE is newer than the mark, OLD is not."""
     tables(
