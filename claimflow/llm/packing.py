@@ -8,9 +8,10 @@ every piece finds its place there by its number among those of its length.
 
 import os
 import re
+import string
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,16 @@ class WordTokenizer:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Such a tokenizer gives a word the same ids wherever it stands, so each
-    worker encodes a word once and then looks it up.
+    worker encodes a word once and then looks it up.  Where the tokenizer
+    ignores case, or parts letters from the mark behind them, so do the words
+    looked up.  When a worker remembers too many, it forgets those looked up least.
     """
 
     # Words of one run of letters and one of marks, whose end tokens can be counted.
     SIMPLE = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?|#*$%&]*)")
+    MARKS = b".,;:!?|#*$%&"
     MAX_WORDS = 250_000
+    KEPT_WORDS = 125_000
     BATCH = 20_000
 
     def __init__(self, definition: str):
@@ -53,14 +58,34 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self._forget()
-
-    def _forget(self) -> None:
+        letters, marks = string.ascii_uppercase, self.MARKS.decode()
+        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = bool(normal) and normal.normalize_str(letters) == normal.normalize_str(letters.lower())
+        self.parts_marks = bool(cut) and all(len(cut.pre_tokenize_str(f"a{m}")) == 2 for m in marks)
+        self.letter, self.mark = np.zeros(256, bool), np.zeros(256, bool)
+        self.letter[list(string.ascii_letters.encode())] = True
+        self.mark[list(self.MARKS)] = True
         self.known = _Numbered()
         self.first = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep the words looked up most; older look-ups count half each time."""
+        kept = np.argsort(-self.uses, kind="stable")[: self.KEPT_WORDS]
+        words = list(self.known)
+        self.known = _Numbered(words[i] for i in kept)
+        self.ids, ends = self._ids_of(kept)
+        self.count, self.uses = self.count[kept], self.uses[kept] // 2
+        self.first = ends - self.count
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words in a row, and where each word's ids end."""
+        counts = self.count[numbers]
+        ends = np.cumsum(counts)
+        return self.ids[np.repeat(self.first[numbers] - ends + counts, counts) + np.arange(counts.sum())], ends
+
     def _encode(self, words: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
@@ -89,19 +114,30 @@ class WordTokenizer:
         self.first, self.count = np.concatenate([self.first, first]), np.concatenate([self.count, count])
         self.ids = np.concatenate(ids)
 
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> list[list[bytes]]:
+        """The words of each text to look up."""
+        if self.parts_marks:
+            behind = np.flatnonzero(self.letter[data[:-1]] & self.mark[data[1:]]) + 1
+            data, offsets = np.insert(data, behind, ord(" ")), offsets + np.searchsorted(behind, offsets)
+        body = data.tobytes()
+        if self.ignores_case:
+            body = body.lower()
+        return [body[a:b].split() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text, given the bytes of all and where each begins."""
         if len(self.known) > self.MAX_WORDS:
             self._forget()
-        split = [t.split() for t in texts]
+        split = self._split(data, offsets)
         words = [w for one in split for w in one]
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if self.known.new:
             self._learn(self.known.new)
             self.known.new = []
-        counts = self.count[numbers]
-        ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.first[numbers] - ends + counts, counts) + np.arange(counts.sum())]
+        uses = np.bincount(numbers, minlength=len(self.known))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        ids, ends = self._ids_of(numbers)
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])]
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             yield ids[a:b]
@@ -110,8 +146,8 @@ class WordTokenizer:
 class _Numbered(dict):
     """Numbers words in the order of their first look-up and lists the new ones."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, words: Iterable[bytes] = ()):
+        super().__init__((word, number) for number, word in enumerate(words))
         self.new = []
 
     def __missing__(self, word: bytes) -> int:
@@ -144,8 +180,7 @@ def pieces_column(documents: DataFrame, text: Column, tokenizer_file: str, size:
         tokenizer = _tokenizer(definition.value)
         ends, facts, bodies = [0], [], [np.empty(0, np.int32)]
         for _, data, offsets in text_slices(texts):
-            body = data.tobytes()
-            for ids in tokenizer.encode([body[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]):
+            for ids in tokenizer.encode(data, offsets):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for k, at in enumerate(range(0, len(ids), size)):
                     part = ids[at : at + size]

@@ -233,6 +233,26 @@ def test_packing_keeps_every_token(spark, documents, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    """The words are made up for the test."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing.WordTokenizer, "MAX_WORDS", 12)
+    monkeypatch.setattr(packing.WordTokenizer, "KEPT_WORDS", 6)
+    with open(file, encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    learned, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: (learned.extend(new), learn(new)))
+    plain = Tokenizer.from_file(file)
+    for i in range(20):
+        texts = [f"Often, often OFTEN. rare{i}x it's's. a.b’.", "", f"!Émile é. e\u0301. a.\u0301 {'pq' * i}?!\noften", "often", "; x"]
+        data = [t.encode() for t in texts]
+        found = words.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0] + [len(d) for d in data]))
+        assert [ids.tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert learned.count(b"often") == 1 and b"Often," not in learned
+
+
 def test_packing_merges_underfull_sequences_of_all_tasks(spark):
     # Pairs fill a sequence, but a task holds only one half of each pair.
     halves = spark.range(100_000).select("id", F.when(F.col("id") < 50_000, 1100).otherwise(948).cast("long").alias("length"))
